@@ -37,6 +37,7 @@ INT_FIELDS: list[str] = ["speed", "neutral_slide_s", "overspeed_s"]
 # The landed table carries the file each row came from.
 SOURCE_FILE = "source_file"
 TABLE_FIELDS: list[str] = RECORD_FIELDS + [SOURCE_FILE]
+TABLE_SCHEMA = T.StructType(list(RECORD_SCHEMA.fields) + [T.StructField(SOURCE_FILE, T.StringType())])
 
 # Columns the record grid shows: every field but direction, in table order.
 SHOWN_FIELDS: list[str] = [c for c in RECORD_FIELDS if c != "direction"]

@@ -37,3 +37,23 @@ def test_record_id_unique(spark, medium_dir):
     assert df.where("id IS NULL").count() == 0
     assert df.select("id").distinct().count() == n
     assert n == spark.read.parquet(f"{medium_dir}/telemetry.parquet").count()
+
+
+def test_incremental_ingest_matches_reference(spark, medium_dir):
+    assert_same(ingest_jobs.incremental_ingest(spark, medium_dir), medium_dir, ingest_jobs.INCREMENTAL_INGEST_SQL)
+
+
+def test_incremental_ingest_resumes_after_stop(spark, small_dir, scratch_dir):
+    from drivelens.sources.tables import read_records, read_table
+
+    table, manifest = f"{scratch_dir}/history", f"{scratch_dir}/manifest"
+    ingest_jobs.write_history(read_records(spark, small_dir), table)
+    ingest_jobs.start_manifest(spark, manifest)
+    lines = read_table(spark, small_dir, "landing_lines")
+    first = sorted(r.file_name for r in lines.select("file_name").distinct().collect())[:2]
+    # A load that stopped after writing two files but before recording them.
+    ingest_jobs.load_landed_files(spark, lines.where(lines.file_name.isin(first)), table, f"{scratch_dir}/lost")
+    ingest_jobs.load_landed_files(spark, lines, table, manifest)
+    assert_same(ingest_jobs.read_history(spark, table), small_dir, ingest_jobs.INCREMENTAL_INGEST_SQL)
+    pending = ingest_jobs.load_landed_files(spark, lines, table, manifest)
+    assert pending.count() == 0
