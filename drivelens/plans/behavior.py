@@ -141,3 +141,17 @@ def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_overspeed_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 drivers with the most overspeed seconds."""
     return behavior.top_overspeed_drivers(read_records(spark, data_dir), k=20)
+
+
+def behavior_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overspeed episodes per driver, from start flags and end markers."""
+    from drivelens.operators.episodes import overspeed_episodes
+
+    return overspeed_episodes(read_records(spark, data_dir))
+
+
+def driver_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers grouped into low, medium and high risk profiles."""
+    from drivelens.operators.profiles import risk_profiles
+
+    return risk_profiles(read_records(spark, data_dir))
