@@ -51,15 +51,3 @@ def search_predicate(term: str | None, wildcards: bool = False, fields: list[str
     for t in tests[1:]:
         any_match = any_match | F.coalesce(t, F.lit(False))
     return F.coalesce(any_match, F.lit(False))
-
-
-def search_predicate_col(term: Column, fields: list[str] | None = None) -> Column:
-    """Literal search where the term is itself a column (one term per row,
-    e.g. per request of a batch). NULL or empty terms match every row."""
-    fields = fields or SEARCH_FIELDS
-    needle = F.lower(term)
-    tests = [F.coalesce(F.contains(searchable_text(f), needle), F.lit(False)) for f in fields]
-    any_match = tests[0]
-    for t in tests[1:]:
-        any_match = any_match | t
-    return term.isNull() | (term == F.lit("")) | any_match
