@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from drivelens.functions.time import utc_text
 from drivelens.schema import SEARCH_FIELDS
 
 
 def searchable_text(field: str) -> Column:
-    """Lower-cased text of one searched field.
-
-    Timestamps render in the session time zone; the library's sessions use
-    UTC, so times are searched as they are reported.
-    """
+    """Lower-cased text of one searched field; times as UTC text."""
+    if field == "event_time":
+        return utc_text(F.col(field))
     return F.lower(F.col(field).cast("string"))
 
 

@@ -36,3 +36,36 @@ def file_date(path: Column | str) -> Column:
     """The yyyy-MM-dd date written in a daily file's name, as a date."""
     col = F.col(path) if isinstance(path, str) else path
     return F.to_date(F.regexp_extract(col, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+
+
+def utc_text(ts: Column | str, fraction: bool = True) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, plus ``.`` and any
+    non-zero fraction without trailing zeros when ``fraction`` is set.
+
+    Built from the microsecond count, so it reads the same whatever the
+    session time zone is.
+    """
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    of_day = micros - days * F.lit(_MICROS_PER_DAY)
+    seconds = F.floor(of_day / F.lit(1_000_000))
+    sub = of_day - seconds * F.lit(1_000_000)
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    text = F.concat(
+        F.date_from_unix_date(days.cast("int")).cast("string"),
+        F.lit(" "),
+        two(F.floor(seconds / 3600)),
+        F.lit(":"),
+        two(F.floor((seconds % 3600) / 60)),
+        F.lit(":"),
+        two(seconds % 60),
+    )
+    if not fraction:
+        return text
+    digits = F.regexp_replace(F.lpad(sub.cast("string"), 6, "0"), "0+$", "")
+    return F.when(micros.isNull(), F.lit(None)).otherwise(
+        F.concat(text, F.when(sub > 0, F.concat(F.lit("."), digits)).otherwise(F.lit("")))
+    )

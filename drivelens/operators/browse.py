@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivelens.functions.search import search_predicate
+from drivelens.functions.time import utc_text
 from drivelens.operators.numbering import with_global_row_number
 from drivelens.schema import RECORD_SCHEMA, SHOWN_FIELDS
 
@@ -252,7 +253,7 @@ def page_json(browsed: DataFrame, draw: int) -> DataFrame:
     gathered in one aggregate row.
     """
     fields = [
-        (F.date_format(c, "yyyy-MM-dd HH:mm:ss") if c == "event_time" else F.col(c)).alias(c) for c in SHOWN_FIELDS
+        (utc_text(c, fraction=False) if c == "event_time" else F.col(c)).alias(c) for c in SHOWN_FIELDS
     ]
     entry = F.when(F.col("row_num") > 0, F.struct(F.col("row_num").alias("n"), F.struct(*fields).alias("rec")))
     body = browsed.agg(

@@ -70,3 +70,25 @@ def test_approx_distinct_within_error(spark, medium_dir):
         assert r.records == records
         assert abs(r.drivers - drivers) <= 0.05 * drivers
         assert abs(r.plates - plates) <= 0.05 * plates
+
+
+def test_utc_text_matches_cast_in_utc(spark):
+    from pyspark.sql import functions as F
+
+    from drivelens.functions.time import utc_text
+
+    # Made-up instants, including fractions, midnight and a NULL.
+    df = spark.createDataFrame(
+        [("2025-03-10 22:44:14",), ("2025-03-10 22:44:14.5",), ("2025-03-11 00:00:00.000120",),
+         ("1999-12-31 23:59:59.999999",), (None,)],
+        "t string",
+    ).select(F.concat(F.col("t"), F.lit("Z")).cast("timestamp").alias("ts"))
+    df = df.select("ts", F.col("ts").cast("string").alias("t"))
+    for r in df.select(utc_text("ts").alias("u"), "t").collect():
+        assert r.u == r.t
+    expected = {r.t for r in df.collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert {r.u for r in df.select(utc_text("ts").alias("u")).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
