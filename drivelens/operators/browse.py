@@ -26,10 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivelens.functions.search import search_predicate
+from drivelens.functions.search import search_predicate, searchable_text
 from drivelens.functions.time import utc_text
 from drivelens.operators.numbering import with_global_row_number
-from drivelens.schema import RECORD_SCHEMA, SHOWN_FIELDS
+from drivelens.schema import RECORD_SCHEMA, SEARCH_FIELDS, SHOWN_FIELDS
+from drivelens.sources.tables import spread
 
 TOP_K_ROWS = 50_000
 
@@ -108,10 +109,12 @@ def page(
     start: int = 0,
     length: int = 10,
     top_k_rows: int = TOP_K_ROWS,
+    known_total: int | None = None,
 ) -> DataFrame:
     """Rows ``start + 1`` to ``start + length`` of ``df`` in the grid order,
     with their ``row_num``. Fewer rows past the end; none for ``length`` 0.
-    Negative bounds are an error."""
+    Negative bounds are an error. ``known_total``, when given, is the
+    number of rows of ``df`` and saves counting them for deep pages."""
     if start < 0 or length < 0:
         raise ValueError(f"start and length must not be negative (got {start}, {length})")
     order = sort_order(column, descending)
@@ -121,7 +124,7 @@ def page(
     end = start + length
     if end <= top_k_rows:
         return _top_rows(shown, order, end).where(F.col("row_num") > start)
-    total = shown.count()
+    total = known_total if known_total is not None else shown.count()
     if start >= total:
         return _empty_page(df)
     from_end = total - start
@@ -210,36 +213,149 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def browse_batch(df: DataFrame, requests: DataFrame, top_k_rows: int = TOP_K_ROWS) -> tuple[DataFrame, DataFrame]:
+# Pages ending within this many rows are answered together in one scan.
+SHARED_PAGE_ROWS = 1_000
+
+_LONG_SIGN = -(2**63)
+
+
+def _order_bytes(column: str) -> Column:
+    """An order-preserving binary encoding of a shown column (NULL stays NULL):
+    text as its UTF-8 bytes (code point order), integers and times as
+    big-endian numbers with the sign bit flipped."""
+    kind = RECORD_SCHEMA[column].dataType
+    col = F.col(column)
+    if isinstance(kind, T.StringType):
+        return col.cast("binary")
+    if isinstance(kind, T.IntegerType):
+        return F.unhex(F.lpad(F.hex(col.cast("long") + F.lit(2**31)), 8, "0"))
+    if isinstance(kind, T.TimestampType):
+        return F.unhex(F.lpad(F.hex(F.unix_micros(col).bitwiseXOR(F.lit(_LONG_SIGN))), 16, "0"))
+    raise TypeError(f"no order encoding for {column} ({kind})")
+
+
+def _request_order_key(sort_column: Column) -> Column:
+    """Each row's grid-order key for the request's sort column: the chosen
+    column, then every shown column in table order, as an array compared
+    element by element with NULL elements first."""
+    chosen = None
+    for c in SHOWN_FIELDS:
+        chosen = (F.when(sort_column == c, _order_bytes(c)) if chosen is None
+                  else chosen.when(sort_column == c, _order_bytes(c)))
+    return F.array(chosen, *[_order_bytes(c) for c in SHOWN_FIELDS])
+
+
+def _term_matches(texts: Column, needle: Column) -> Column:
+    """The literal grid search: does any of a row's lower-cased searched
+    ``texts`` contain the request's lower-cased ``needle``? A NULL or empty
+    needle matches every row."""
+    found = F.exists(texts, lambda t: F.coalesce(F.contains(t, needle), F.lit(False)))
+    return needle.isNull() | (needle == F.lit("")) | found
+
+
+def _request_pairs(df: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request, matching row) pairs from one scan of ``df``.
+
+    The request table is small and its size known (it was collected to
+    validate it), so it is broadcast; each row's searched texts are
+    lower-cased once and each term once, so the join only compares strings.
+    """
+    req = F.broadcast(requests.withColumn("_needle", F.lower("search_value")))
+    shown = spread(df.select(*SHOWN_FIELDS)).select(
+        *SHOWN_FIELDS, F.array(*[searchable_text(f) for f in SEARCH_FIELDS]).alias("_texts")
+    )
+    return shown.join(req, _term_matches(F.col("_texts"), F.col("_needle")))
+
+
+def _shared_pages(pairs: DataFrame, max_end: int) -> DataFrame:
+    """Pages of many shallow requests, numbered by one window.
+
+    Each request's matches are numbered in its own order. Only ranks up to
+    ``max_end`` are kept, so Spark keeps that many rows per request in
+    every partition before the shuffle: a request matching the whole table
+    moves no more than ``max_end`` rows per partition.
+    """
+    key = _request_order_key(F.col("sort_column"))
+    ordered = Window.partitionBy("request_id").orderBy(
+        F.when(~F.col("descending"), key).asc_nulls_first(), F.when(F.col("descending"), key).desc_nulls_last()
+    )
+    ranked = pairs.select(
+        "request_id", "start", "length", *SHOWN_FIELDS, F.row_number().over(ordered).alias("_rank")
+    ).where(F.col("_rank") <= max_end)
+    return ranked.where(
+        (F.col("_rank") > F.col("start")) & (F.col("_rank") <= F.col("start") + F.col("length"))
+    ).select("request_id", F.col("_rank").cast("bigint").alias("row_num"), *SHOWN_FIELDS)
+
+
+_REQUEST_SCHEMA = (
+    "request_id bigint, draw int, search_value string, sort_column string, descending boolean, start int, length int"
+)
+_TALLY_SCHEMA = "request_id bigint, draw int, records_total bigint, records_filtered bigint"
+
+
+def browse_batch(
+    df: DataFrame,
+    requests: DataFrame,
+    top_k_rows: int = TOP_K_ROWS,
+    shared_page_rows: int = SHARED_PAGE_ROWS,
+) -> tuple[DataFrame, DataFrame]:
     """Answer a batch of browse requests.
 
     Returns ``(answers, rejected)``. ``answers`` holds, for every valid
     request, its browse rows led by ``request_id`` and ``draw``;
-    ``rejected`` lists invalid requests with their reason. Each request's
-    parameters are read as values (the batch is a small control table) and
-    turned into Column expressions; request text is never parsed as SQL.
+    ``rejected`` lists invalid requests with their reason.
+
+    One scan counts every request's matches (a partial aggregation over
+    the request/row pairs; the result has one row per request). Requests
+    whose page ends within ``shared_page_rows`` are then paged together
+    from one more scan (see :func:`_shared_pages`); pages past the last
+    match need no scan at all; other deep pages get the single-request
+    plan of :func:`page`, told the match count. Request text is only ever
+    a value: the sort column is matched against the shown columns and the
+    term is compared as data.
     """
+    spark = df.sparkSession
     checked = requests.join(validate_requests(requests), "request_id")
     rejected = checked.where(F.col("reason").isNotNull()).select("request_id", "draw", "reason")
-    valid = (
-        checked.where(F.col("reason").isNull())
-        .select("request_id", "draw", "search_value", "sort_column", "descending", "start", "length")
-        .orderBy("request_id")
-        .collect()
+    valid = checked.where(F.col("reason").isNull()).select(
+        "request_id", "draw", "search_value", "sort_column", "descending", "start", "length"
+    )
+    listed = valid.orderBy("request_id").collect()
+    valid_df = spark.createDataFrame([tuple(r) for r in listed], _REQUEST_SCHEMA)
+
+    pairs = _request_pairs(df, valid_df)
+    matched = {r.request_id: r.n for r in pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = df.count()
+    tallies = {r.request_id: (r.draw, total, matched.get(r.request_id, 0)) for r in listed}
+    tally_df = spark.createDataFrame([(k, *v) for k, v in tallies.items()], _TALLY_SCHEMA)
+
+    def on_page(r) -> bool:
+        return r.length > 0 and tallies[r.request_id][2] > r.start
+
+    shallow = [r for r in listed if on_page(r) and r.start + r.length <= shared_page_rows]
+    deep = [r for r in listed if on_page(r) and r.start + r.length > shared_page_rows]
+
+    parts = []
+    if shallow:
+        ids = [r.request_id for r in shallow]
+        max_end = max(r.start + r.length for r in shallow)
+        parts.append(_shared_pages(pairs.where(F.col("request_id").isin(ids)), max_end))
+    for r in deep:
+        one = page(search(df, r.search_value), r.sort_column, r.descending, r.start, r.length, top_k_rows,
+                   known_total=tallies[r.request_id][2])
+        parts.append(one.select(F.lit(r.request_id).cast("bigint").alias("request_id"), *one.columns))
+
+    null_fields = [F.lit(None).cast(RECORD_SCHEMA[c].dataType).alias(c) for c in SHOWN_FIELDS]
+    empty_ids = [r.request_id for r in listed if not on_page(r)]
+    answers = tally_df.where(F.col("request_id").isin(empty_ids)).select(
+        "request_id", "draw", "records_total", "records_filtered", F.lit(0).cast("bigint").alias("row_num"),
+        *null_fields,
     )
-    answers = None
-    for r in valid:
-        one = browse(df, r.search_value, r.sort_column, r.descending, r.start, r.length, top_k_rows=top_k_rows)
-        one = one.select(
-            F.lit(r.request_id).cast("bigint").alias("request_id"),
-            F.lit(r.draw).cast("int").alias("draw"),
-            *one.columns,
+    for part in parts:
+        rows = part.join(F.broadcast(tally_df), "request_id").select(
+            "request_id", "draw", "records_total", "records_filtered", "row_num", *SHOWN_FIELDS
         )
-        answers = one if answers is None else answers.unionByName(one)
-    if answers is None:
-        answers = browse(df, None, "driver_id", False, 0, 0).select(
-            F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("int").alias("draw"), "*"
-        ).limit(0)
+        answers = answers.unionByName(rows)
     return answers, rejected
 
 

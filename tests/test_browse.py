@@ -77,7 +77,7 @@ def test_batch_answers_equal_single_requests(spark, small_dir):
     reqs = {r.request_id: r for r in requests.collect()}
     assert rejected.count() + len(valid) == requests.count()
     got = answers.collect()
-    for v in valid[:12]:
+    for v in valid:
         q = reqs[v.request_id]
         single = rows_of_spark(ops.browse(df, q.search_value, v.sort_column, v.descending, q.start, q.length))
         mine = [rows_of_spark_row(r)[2:] for r in got if r.request_id == v.request_id]
@@ -85,6 +85,14 @@ def test_batch_answers_equal_single_requests(spark, small_dir):
         assert all(r.draw == q.draw for r in got if r.request_id == v.request_id)
 
 
+def test_batch_shared_scan_equals_per_request_plans(spark, small_dir):
+    df = read_records(spark, small_dir.replace("sf0.001", "odd"))
+    requests = spark.read.parquet(f"{small_dir}/browse_requests.parquet")
+    shared, _ = ops.browse_batch(df, requests, shared_page_rows=10**12)
+    single, _ = ops.browse_batch(df, requests, shared_page_rows=-1)
+    assert sorted(rows_of_spark(shared), key=repr) == sorted(rows_of_spark(single), key=repr)
+
+
 def test_page_json_matches_browse(spark, small_dir):
     doc = json.loads(jobs.page_json(spark, small_dir).collect()[0].json)
     rows = sorted(jobs.browse_records(spark, small_dir).collect(), key=lambda r: r.row_num)
