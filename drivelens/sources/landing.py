@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from drivelens.functions.csv_fields import bad_int, bad_time, field, split_fields, typed_fields
 from drivelens.schema import RECORD_FIELDS, SOURCE_FILE
+from drivelens.sources.tables import spread
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
@@ -85,7 +86,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None, line_col: str =
     and cells that do not parse are NULL: no line is lost.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    tokens = non_empty(lines, line_col).select(*keep, split_fields(F.col(line_col)).alias("_tokens"))
+    tokens = spread(non_empty(lines, line_col)).select(*keep, split_fields(F.col(line_col)).alias("_tokens"))
     return tokens.select(*keep, *typed_fields(F.col("_tokens")))
 
 
@@ -132,7 +133,8 @@ def line_problems(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.when(present & bad_time(field(tokens, 8)), F.lit("bad_time")),
     )
     return (
-        lines.select(*keep, line, split_fields(line).alias("_tokens"))
+        spread(lines)
+        .select(*keep, line, split_fields(line).alias("_tokens"))
         .select(*keep, F.explode(F.filter(checks, lambda p: p.isNotNull())).alias("problem"))
     )
 
@@ -155,5 +157,5 @@ def malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     tokens, so no malformed line is dropped and no join is needed.
     """
     keep = [c for c in lines.columns if c != line_col]
-    tokens = non_empty(lines, line_col).select(*keep, split_fields(F.col(line_col)).alias("_tokens"))
+    tokens = spread(non_empty(lines, line_col)).select(*keep, split_fields(F.col(line_col)).alias("_tokens"))
     return tokens.where(_is_malformed(F.col("_tokens"))).select(*keep, *typed_fields(F.col("_tokens")))

@@ -48,8 +48,10 @@ def spread(df: DataFrame) -> DataFrame:
     An input with fewer partitions than the cluster has cores (one large
     Parquet row group, say) is repartitioned round-robin to the core count;
     an input that already has enough partitions is returned unchanged, so a
-    large table pays no extra shuffle.
+    large table pays no extra shuffle. Streams are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
