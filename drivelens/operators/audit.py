@@ -105,3 +105,50 @@ def late_records(df: DataFrame) -> DataFrame:
     return df.where(is_late()).select(
         *TABLE_FIELDS, F.datediff(file_date(SOURCE_FILE), utc_day("event_time")).alias("days_late")
     )
+
+
+def gps_fix_audit(df: DataFrame) -> DataFrame:
+    """Per driver: records, records without coordinates and records without a
+    GPS fix (a coordinate reading exactly zero, e.g. ``0.000000``)."""
+    lat = F.col("latitude").try_cast("double")
+    lon = F.col("longitude").try_cast("double")
+    return df.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing_coords"),
+        F.count_if((lat == 0) | (lon == 0)).alias("no_fix_records"),
+    )
+
+
+# Whitespace collapsed when comparing site names: space, tab, line breaks.
+_SPACES = "[ \\t\\n\\r\\f\\u000b]+"
+
+
+def site_name_key(col: str = "site_name"):
+    """A site name compared the way people read it: surrounding whitespace
+    dropped, inner runs of whitespace as one space, and compared under the
+    case-insensitive Unicode collation (canonically equivalent forms such
+    as composed and decomposed accents are equal)."""
+    trimmed = F.regexp_replace(F.col(col), f"^{_SPACES}|{_SPACES}$", "")
+    return F.collate(F.regexp_replace(trimmed, _SPACES, " "), "UNICODE_CI")
+
+
+def site_name_variants(df: DataFrame) -> DataFrame:
+    """Site names written in more than one way.
+
+    One row per site whose records use several spellings that differ only
+    in case, spacing or Unicode form: the least spelling (code-point order)
+    as ``site_name``, every ``spelling`` sorted, their count and the
+    records. Spellings per site are few, so the list is bounded.
+    """
+    grouped = (
+        df.where(F.col("site_name").isNotNull())
+        .groupBy(site_name_key().alias("_key"))
+        .agg(
+            F.min("site_name").alias("site_name"),
+            F.sort_array(F.collect_set("site_name")).alias("spellings"),
+            F.count(F.lit(1)).alias("records"),
+        )
+    )
+    return grouped.where(F.size("spellings") > 1).select(
+        "site_name", "spellings", F.size("spellings").cast("bigint").alias("spelling_count"), "records"
+    )

@@ -1,8 +1,9 @@
-"""Overspeed episodes rebuilt from start flags and end markers.
+"""Behaviour episodes rebuilt from start flags and end markers.
 
-A record flagged ``overspeed = '1'`` is inside an episode; the episode
-closes at the driver's first record marked ``overspeed_end = '1'`` at or
-after it. Every end marker closes one episode, which may have no flagged
+A record flagged ``'1'`` for a behaviour (``overspeed``, ``neutral_slide``)
+is inside an episode; the episode closes at the driver's first record
+whose end marker (``overspeed_end``, ``neutral_slide_end``) is ``'1'`` at
+or after it. Every end marker closes one episode, which may have no flagged
 start records (its start was not reported). Flagged records with no later
 end marker form the driver's open episode. Records without a driver or a
 time cannot be placed and are left out.
@@ -23,11 +24,10 @@ from pyspark.sql import functions as F
 from drivelens.functions.time import utc_hour
 
 
-def overspeed_episodes(df: DataFrame, start_flag: str = "overspeed", end_flag: str = "overspeed_end",
-                       duration: str = "overspeed_s") -> DataFrame:
-    """One row per episode: driver, first flagged time, closing marker time
-    (NULL when open), flagged records, top speed, reported seconds and the
-    span between first flag and marker in seconds."""
+def episodes(df: DataFrame, start_flag: str, end_flag: str, duration: str) -> DataFrame:
+    """One row per episode of a behaviour: driver, first flagged time,
+    closing marker time (NULL when open), flagged records, top speed,
+    reported seconds and the span between first flag and marker in seconds."""
     marks = (
         df.where(
             F.col("driver_id").isNotNull()
@@ -80,3 +80,13 @@ def overspeed_episodes(df: DataFrame, start_flag: str = "overspeed", end_flag: s
         "reported_s",
         span.alias("span_s"),
     )
+
+
+def overspeed_episodes(df: DataFrame) -> DataFrame:
+    """Overspeed episodes from ``overspeed`` flags and ``overspeed_end`` markers."""
+    return episodes(df, "overspeed", "overspeed_end", "overspeed_s")
+
+
+def neutral_slide_episodes(df: DataFrame) -> DataFrame:
+    """Coasting-in-neutral episodes from ``neutral_slide`` flags and ``neutral_slide_end`` markers."""
+    return episodes(df, "neutral_slide", "neutral_slide_end", "neutral_slide_s")

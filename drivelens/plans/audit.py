@@ -86,3 +86,20 @@ def driver_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records delivered in a file dated after their own day."""
     return audit.late_records(read_records(spark, data_dir))
+
+
+GPS_FIX_AUDIT_SQL = """
+SELECT driver_id, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing_coords,
+       COUNT(*) FILTER (WHERE TRY_CAST(latitude AS DOUBLE) = 0 OR TRY_CAST(longitude AS DOUBLE) = 0) AS no_fix_records
+FROM telemetry GROUP BY driver_id"""
+
+
+def gps_fix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without coordinates or without a GPS fix, per driver."""
+    return audit.gps_fix_audit(read_records(spark, data_dir))
+
+
+def site_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site names written in several ways (case, spacing, Unicode form)."""
+    return audit.site_name_variants(read_records(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelens.operators import behavior
+from drivelens.operators import behavior, episodes, profiles
 from drivelens.sources.tables import read_records
 
 # Aggregates of the driver summary in DuckDB SQL, shared by the reference queries.
@@ -145,13 +145,14 @@ def top_overspeed_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overspeed episodes per driver, from start flags and end markers."""
-    from drivelens.operators.episodes import overspeed_episodes
+    return episodes.overspeed_episodes(read_records(spark, data_dir))
 
-    return overspeed_episodes(read_records(spark, data_dir))
+
+def neutral_slide_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coasting-in-neutral episodes per driver, from start flags and end markers."""
+    return episodes.neutral_slide_episodes(read_records(spark, data_dir))
 
 
 def driver_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers grouped into low, medium and high risk profiles."""
-    from drivelens.operators.profiles import risk_profiles
-
-    return risk_profiles(read_records(spark, data_dir))
+    return profiles.risk_profiles(read_records(spark, data_dir))

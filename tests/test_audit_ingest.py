@@ -2,7 +2,7 @@ import pytest
 
 from drivelens.plans import audit as audit_jobs
 from drivelens.plans import ingest as ingest_jobs
-from tests.compare import assert_same
+from tests.compare import assert_same, rows_of_spark
 
 CASES = [
     (audit_jobs.file_record_counts, audit_jobs.FILE_RECORD_COUNTS_SQL),
@@ -12,6 +12,7 @@ CASES = [
     (audit_jobs.duration_flag_mismatch, audit_jobs.DURATION_FLAG_MISMATCH_SQL),
     (audit_jobs.driver_plates, audit_jobs.DRIVER_PLATES_SQL),
     (audit_jobs.late_records, audit_jobs.LATE_RECORDS_SQL),
+    (audit_jobs.gps_fix_audit, audit_jobs.GPS_FIX_AUDIT_SQL),
     (ingest_jobs.csv_typed, ingest_jobs.CSV_TYPED_SQL),
     (ingest_jobs.csv_permissive, ingest_jobs.CSV_PERMISSIVE_SQL),
     (ingest_jobs.csv_quoted, ingest_jobs.CSV_QUOTED_SQL),
@@ -57,3 +58,44 @@ def test_incremental_ingest_resumes_after_stop(spark, small_dir, scratch_dir):
     assert_same(ingest_jobs.read_history(spark, table), small_dir, ingest_jobs.INCREMENTAL_INGEST_SQL)
     pending = ingest_jobs.load_landed_files(spark, lines, table, manifest)
     assert pending.count() == 0
+
+
+def brute_force_site_variants(names):
+    """Site spellings grouped by NFC form, case folded, whitespace collapsed."""
+    import re
+    import unicodedata
+
+    groups = {}
+    for n in names:
+        if n is None:
+            continue
+        key = unicodedata.normalize("NFC", re.sub(r"[ \t\n\r\f\v]+", " ", n).strip(" ")).casefold()
+        groups.setdefault(key, []).append(n)
+    out = []
+    for spellings in groups.values():
+        distinct = sorted(set(spellings))
+        if len(distinct) > 1:
+            out.append((min(distinct), tuple(distinct), len(distinct), len(spellings)))
+    return out
+
+
+def test_site_name_variants_match_brute_force(spark, medium_dir):
+    for folder in (medium_dir, medium_dir.replace("sf0.01", "odd")):
+        names = [r.site_name for r in spark.read.parquet(f"{folder}/telemetry.parquet").select("site_name").collect()]
+        got = rows_of_spark(audit_jobs.site_name_variants(spark, folder))
+        assert sorted(got) == sorted(brute_force_site_variants(names))
+
+
+def test_site_name_variants_on_made_up_names(spark):
+    import unicodedata
+
+    # Made-up site names: composed and decomposed accents, case, tabs and padding.
+    composed = "Estação Norte"
+    names = [composed, unicodedata.normalize("NFD", composed), "ESTAÇÃO\tnorte", " estação norte ",
+             "Harbour Gate 3", "Harbour Gate 3", "Quay 1", None]
+    df = spark.createDataFrame([(n,) for n in names], "site_name string")
+    from drivelens.operators.audit import site_name_variants
+
+    got = rows_of_spark(site_name_variants(df))
+    assert got == brute_force_site_variants(names)
+    assert got[0][2] == 4 and got[0][3] == 4

@@ -1,7 +1,7 @@
 import collections
 import datetime as dt
 
-from drivelens.operators.episodes import overspeed_episodes
+from drivelens.operators.episodes import neutral_slide_episodes, overspeed_episodes
 from drivelens.operators.profiles import RATE_COLUMNS, risk_profiles
 from drivelens.sources.tables import read_records
 from tests.compare import rows_of_spark
@@ -72,6 +72,15 @@ def test_episodes_on_records(spark, small_dir):
     check(spark, read_records(spark, small_dir.replace("sf0.001", "odd")))
 
 
+def test_neutral_slide_episodes_on_records(spark, small_dir):
+    for folder in (small_dir, small_dir.replace("sf0.001", "odd")):
+        df = read_records(spark, folder)
+        cols = ["driver_id", "event_time", "neutral_slide", "neutral_slide_end", "speed", "neutral_slide_s"]
+        got = rows_of_spark(neutral_slide_episodes(df))
+        want = brute_force_episodes([tuple(r) for r in df.select(*cols).collect()])
+        assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_profiles_cover_every_driver_and_order_by_risk(spark, medium_dir):
     df = read_records(spark, medium_dir)
     prof = risk_profiles(df).collect()
