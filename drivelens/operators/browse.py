@@ -216,40 +216,31 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 # Pages ending within this many rows are answered together in one scan.
 SHARED_PAGE_ROWS = 1_000
 
-_LONG_SIGN = -(2**63)
-
-
-def _order_bytes(column: str) -> Column:
-    """An order-preserving binary encoding of a shown column (NULL stays NULL):
-    text as its UTF-8 bytes (code point order), integers and times as
-    big-endian numbers with the sign bit flipped."""
-    kind = RECORD_SCHEMA[column].dataType
-    col = F.col(column)
-    if isinstance(kind, T.StringType):
-        return col.cast("binary")
-    if isinstance(kind, T.IntegerType):
-        return F.unhex(F.lpad(F.hex(col.cast("long") + F.lit(2**31)), 8, "0"))
-    if isinstance(kind, T.TimestampType):
-        return F.unhex(F.lpad(F.hex(F.unix_micros(col).bitwiseXOR(F.lit(_LONG_SIGN))), 16, "0"))
-    raise TypeError(f"no order encoding for {column} ({kind})")
-
 
 def _request_order_key(sort_column: Column) -> Column:
-    """Each row's grid-order key for the request's sort column: the chosen
-    column, then every shown column in table order, as an array compared
-    element by element with NULL elements first."""
-    chosen = None
+    """Each row's grid-order key for the request's sort column.
+
+    A struct compared field by field, NULLs first: one slot per column
+    type holds the chosen column (the other slots are NULL for every row of
+    the request, so they never decide), then every shown column follows in
+    table order. Sorting it descending is the exact reverse.
+    """
+    slots = {}
     for c in SHOWN_FIELDS:
-        chosen = (F.when(sort_column == c, _order_bytes(c)) if chosen is None
-                  else chosen.when(sort_column == c, _order_bytes(c)))
-    return F.array(chosen, *[_order_bytes(c) for c in SHOWN_FIELDS])
+        kind = RECORD_SCHEMA[c].dataType.simpleString()
+        slot = slots.get(kind)
+        slots[kind] = F.when(sort_column == c, F.col(c)) if slot is None else slot.when(sort_column == c, F.col(c))
+    chosen = [slot.alias(f"_by_{kind}") for kind, slot in sorted(slots.items())]
+    return F.struct(*chosen, *[F.col(c) for c in SHOWN_FIELDS])
 
 
 def _term_matches(texts: Column, needle: Column) -> Column:
     """The literal grid search: does any of a row's lower-cased searched
     ``texts`` contain the request's lower-cased ``needle``? A NULL or empty
     needle matches every row."""
-    found = F.exists(texts, lambda t: F.coalesce(F.contains(t, needle), F.lit(False)))
+    found = F.lit(False)
+    for i in range(len(SEARCH_FIELDS)):
+        found = found | F.coalesce(F.contains(F.get(texts, i), needle), F.lit(False))
     return needle.isNull() | (needle == F.lit("")) | found
 
 
