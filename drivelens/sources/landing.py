@@ -29,7 +29,7 @@ def _folder_root(folder: str) -> str:
     return re.sub(_SCHEME, "", folder).rstrip("/") + "/"
 
 
-def _relative_name(file_path: Column, folder: str) -> Column:
+def relative_name(file_path: Column, folder: str) -> Column:
     """A file's path relative to ``folder`` (e.g. ``feed00/2025-03-01.csv``)."""
     path = F.url_decode(F.replace(F.regexp_replace(file_path, _SCHEME, ""), F.lit("+"), F.lit("%2B")))
     root = _folder_root(folder)
@@ -67,7 +67,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         raw.join(blocks, ["file_path", "block_start"])
         .where(F.col("line") != "")
         .select(
-            _relative_name(F.col("file_path"), folder).alias("file_name"),
+            relative_name(F.col("file_path"), folder).alias("file_name"),
             (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
             "line",
         )
@@ -104,7 +104,7 @@ def read_records_csv(spark: SparkSession, folder: str) -> DataFrame:
     lines = (
         spark.read.option("recursiveFileLookup", "true")
         .text(folder)
-        .select(_relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), F.col("value").alias("line"))
+        .select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), F.col("value").alias("line"))
     )
     return records_from_lines(lines)
 

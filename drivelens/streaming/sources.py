@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelens.sources.landing import _relative_name, records_from_lines
+from drivelens.sources.landing import relative_name, records_from_lines
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -20,7 +20,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select(_relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), F.col("value").alias("line"))
+        .select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), F.col("value").alias("line"))
     )
 
 

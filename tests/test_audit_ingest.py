@@ -26,8 +26,8 @@ def test_matches_reference_sql(spark, medium_dir, job, sql):
     assert_same(job(spark, medium_dir), medium_dir, sql)
 
 
-def test_odd_rows(spark, small_dir):
-    odd = small_dir.replace("sf0.001", "odd")
+def test_odd_rows(spark, odd_dir):
+    odd = odd_dir
     for job, sql in CASES:
         assert_same(job(spark, odd), odd, sql)
 
@@ -79,8 +79,8 @@ def brute_force_site_variants(names):
     return out
 
 
-def test_site_name_variants_match_brute_force(spark, medium_dir):
-    for folder in (medium_dir, medium_dir.replace("sf0.01", "odd")):
+def test_site_name_variants_match_brute_force(spark, medium_dir, odd_dir):
+    for folder in (medium_dir, odd_dir):
         names = [r.site_name for r in spark.read.parquet(f"{folder}/telemetry.parquet").select("site_name").collect()]
         got = rows_of_spark(audit_jobs.site_name_variants(spark, folder))
         assert sorted(got) == sorted(brute_force_site_variants(names))

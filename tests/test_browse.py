@@ -29,8 +29,8 @@ def test_matches_reference_sql(spark, medium_dir, job, sql):
     assert_same(job(spark, medium_dir), medium_dir, sql)
 
 
-def test_odd_rows(spark, small_dir):
-    odd = small_dir.replace("sf0.001", "odd")
+def test_odd_rows(spark, odd_dir):
+    odd = odd_dir
     for job, sql in CASES:
         assert_same(job(spark, odd), odd, sql)
 
@@ -85,8 +85,8 @@ def test_batch_answers_equal_single_requests(spark, small_dir):
         assert all(r.draw == q.draw for r in got if r.request_id == v.request_id)
 
 
-def test_batch_shared_scan_equals_per_request_plans(spark, small_dir):
-    df = read_records(spark, small_dir.replace("sf0.001", "odd"))
+def test_batch_shared_scan_equals_per_request_plans(spark, small_dir, odd_dir):
+    df = read_records(spark, odd_dir)
     requests = spark.read.parquet(f"{small_dir}/browse_requests.parquet")
     shared, _ = ops.browse_batch(df, requests, shared_page_rows=10**12)
     single, _ = ops.browse_batch(df, requests, shared_page_rows=-1)

@@ -67,13 +67,13 @@ def test_episodes_on_made_up_rows(spark):
                                              "overspeed_end string, speed int, overspeed_s int"))
 
 
-def test_episodes_on_records(spark, small_dir):
+def test_episodes_on_records(spark, small_dir, odd_dir):
     check(spark, read_records(spark, small_dir))
-    check(spark, read_records(spark, small_dir.replace("sf0.001", "odd")))
+    check(spark, read_records(spark, odd_dir))
 
 
-def test_neutral_slide_episodes_on_records(spark, small_dir):
-    for folder in (small_dir, small_dir.replace("sf0.001", "odd")):
+def test_neutral_slide_episodes_on_records(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
         df = read_records(spark, folder)
         cols = ["driver_id", "event_time", "neutral_slide", "neutral_slide_end", "speed", "neutral_slide_s"]
         got = rows_of_spark(neutral_slide_episodes(df))

@@ -18,8 +18,8 @@ def test_summary_export_reads_back_unchanged(spark, medium_dir):
     assert_same(export.summary_export(spark, medium_dir), medium_dir, behavior_jobs.DRIVER_SUMMARY_SQL)
 
 
-def test_report_has_label_header_and_empty_nulls(spark, small_dir, scratch_dir):
-    odd = small_dir.replace("sf0.001", "odd")
+def test_report_has_label_header_and_empty_nulls(spark, small_dir, scratch_dir, odd_dir):
+    odd = odd_dir
     summary = behavior.driver_summary(read_records(spark, odd))
     path = os.path.join(scratch_dir, "report")
     export.write_report_csv(summary, path)
@@ -46,8 +46,8 @@ def test_report_keeps_awkward_driver_ids(spark, scratch_dir):
     same_rows(export.read_report_csv(spark, path), behavior.with_labels(summary))
 
 
-def test_records_by_day_round_trip(spark, small_dir):
-    odd = small_dir.replace("sf0.001", "odd")
+def test_records_by_day_round_trip(spark, odd_dir):
+    odd = odd_dir
     back = export.records_by_day_export(spark, odd)
     original = read_records(spark, odd)
     same_rows(back.drop("day"), original)
