@@ -247,15 +247,19 @@ def _term_matches(texts: Column, needle: Column) -> Column:
 def _request_pairs(df: DataFrame, requests: DataFrame) -> DataFrame:
     """(request, matching row) pairs from one scan of ``df``.
 
-    The request table is small and its size known (it was collected to
-    validate it), so it is broadcast; each row's searched texts are
-    lower-cased once and each term once, so the join only compares strings.
+    Rows are matched against the batch's distinct search terms (requests
+    often repeat a term), each row's searched texts lower-cased once and
+    each term once, so the nested-loop join only compares strings; the
+    requests are then attached to their term with a hash join. Both small
+    sides are bounded by the batch, which was collected to validate it.
     """
-    req = F.broadcast(requests.withColumn("_needle", F.lower("search_value")))
+    keyed = requests.withColumn("_needle", F.coalesce(F.lower("search_value"), F.lit("")))
+    terms = F.broadcast(keyed.select("_needle").distinct())
     shown = spread(df.select(*SHOWN_FIELDS)).select(
         *SHOWN_FIELDS, F.array(*[searchable_text(f) for f in SEARCH_FIELDS]).alias("_texts")
     )
-    return shown.join(req, _term_matches(F.col("_texts"), F.col("_needle")))
+    matched = shown.join(terms, _term_matches(F.col("_texts"), F.col("_needle"))).drop("_texts")
+    return matched.join(F.broadcast(keyed), "_needle")
 
 
 def _shared_pages(pairs: DataFrame, max_end: int) -> DataFrame:
