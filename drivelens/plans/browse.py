@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from drivelens.functions.search import searchable_text
 from drivelens.operators import behavior, browse, speed
 from drivelens.schema import SEARCH_FIELDS, SHOWN_FIELDS, TABLE_FIELDS
 from drivelens.sources.tables import read_records, read_table
@@ -55,6 +57,8 @@ SEARCH_TERM = "ESTAÇÃO"
 WILDCARD_TERM = "depot_7"
 SUMMARY_TERM = "harbour"
 SERIES_TERM = "kv33"
+CASE_FOLD_TERM = "NORTH GATE"
+TYPED_TERM = "12"
 
 BROWSE_RECORDS_SQL = _browse_sql(BROWSE_TERM, BROWSE_COLUMN, BROWSE_DESC, BROWSE_START, BROWSE_LENGTH)
 
@@ -112,6 +116,16 @@ SELECT driver_id,
                 CAST([] AS DOUBLE[])) AS avg_speeds
 FROM d GROUP BY driver_id"""
 
+SEARCH_CASE_FOLD_SQL = f"SELECT {_ALL} FROM telemetry WHERE {_matches_sql(CASE_FOLD_TERM)}"
+
+SEARCH_TYPED_FIELDS_SQL = f"""
+SELECT driver_id, speed, event_time,
+       COALESCE(contains(CAST(speed AS VARCHAR), '{TYPED_TERM}'), false) AS speed_matches,
+       COALESCE(contains({_text("event_time")}, '{TYPED_TERM}'), false) AS time_matches
+FROM telemetry
+WHERE COALESCE(contains(CAST(speed AS VARCHAR), '{TYPED_TERM}'), false)
+   OR COALESCE(contains({_text("event_time")}, '{TYPED_TERM}'), false)"""
+
 _SHOWN_LOWER = ", ".join(f"'{c}'" for c in SHOWN_FIELDS)
 
 VALIDATE_BROWSE_REQUESTS_SQL = f"""
@@ -201,3 +215,19 @@ def browse_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON response to the 'north' browse request, with draw 1."""
     return browse.page_json(browse_records(spark, data_dir), draw=1)
+
+
+def search_case_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records matching 'NORTH GATE' whatever the case of either side."""
+    return browse.search(read_records(spark, data_dir), CASE_FOLD_TERM)
+
+
+def search_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose speed or time, read as text, contains '12', with which one matched."""
+    speed_hit = F.coalesce(F.contains(searchable_text("speed"), F.lit(TYPED_TERM)), F.lit(False))
+    time_hit = F.coalesce(F.contains(searchable_text("event_time"), F.lit(TYPED_TERM)), F.lit(False))
+    return (
+        read_records(spark, data_dir)
+        .select("driver_id", "speed", "event_time", speed_hit.alias("speed_matches"), time_hit.alias("time_matches"))
+        .where(F.col("speed_matches") | F.col("time_matches"))
+    )

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from drivelens.functions.time import iso_date, utc_day
 from drivelens.operators import speed
+from drivelens.operators.behavior import avg_speed
 from drivelens.sources.tables import read_records
 
 _DAY = "CAST(event_time AT TIME ZONE 'UTC' AS DATE)"
@@ -53,6 +56,13 @@ SPEED_DISTRIBUTION_SQL = """
 SELECT driver_id, CAST(10 * floor(speed / 10) AS INTEGER) AS band_low, COUNT(*) AS records
 FROM telemetry WHERE speed IS NOT NULL GROUP BY 1, 2"""
 
+SPEED_ROUNDING_SQL = """
+SELECT driver_id, AVG(speed) AS mean_speed, ROUND(AVG(speed), 1) AS avg_speed
+FROM telemetry GROUP BY driver_id"""
+
+EVENT_DAY_SQL = f"""
+SELECT driver_id, event_time, {_DAY} AS day, strftime({_DAY}, '%Y-%m-%d') AS day_text FROM telemetry"""
+
 SPEED_OUTLIER_RECORDS_SQL = """
 WITH s AS (
   SELECT driver_id, AVG(speed) AS m, STDDEV_POP(speed) AS sd
@@ -120,3 +130,16 @@ def approx_daily_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFra
 def speed_outlier_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records far from their driver's typical speed."""
     return speed.speed_outliers(read_records(spark, data_dir))
+
+
+def speed_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's exact mean speed beside its half-up rounding to one decimal."""
+    return read_records(spark, data_dir).groupBy("driver_id").agg(F.avg("speed").alias("mean_speed"), avg_speed())
+
+
+def event_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's UTC calendar day, as a date and as yyyy-MM-dd text."""
+    records = read_records(spark, data_dir)
+    return records.select("driver_id", "event_time", utc_day("event_time").alias("day")).withColumn(
+        "day_text", iso_date("day")
+    )

@@ -21,6 +21,8 @@ CASES = [
     (jobs.search_driver_summary, jobs.SEARCH_DRIVER_SUMMARY_SQL),
     (jobs.search_speed_series, jobs.SEARCH_SPEED_SERIES_SQL),
     (jobs.validate_browse_requests, jobs.VALIDATE_BROWSE_REQUESTS_SQL),
+    (jobs.search_case_fold, jobs.SEARCH_CASE_FOLD_SQL),
+    (jobs.search_typed_fields, jobs.SEARCH_TYPED_FIELDS_SQL),
 ]
 
 

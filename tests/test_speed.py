@@ -18,6 +18,8 @@ CASES = [
     (jobs.driver_activity_span, jobs.DRIVER_ACTIVITY_SPAN_SQL),
     (jobs.speed_distribution, jobs.SPEED_DISTRIBUTION_SQL),
     (jobs.speed_outlier_records, jobs.SPEED_OUTLIER_RECORDS_SQL),
+    (jobs.speed_rounding, jobs.SPEED_ROUNDING_SQL),
+    (jobs.event_day, jobs.EVENT_DAY_SQL),
 ]
 
 
