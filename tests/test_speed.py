@@ -2,7 +2,6 @@ import collections
 import json
 import math
 
-import duckdb
 import pytest
 
 from drivelens.plans import speed as jobs
