@@ -74,6 +74,18 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tokenised(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+    """``keep`` columns plus ``_tokens``, the raw field tokens of each line.
+
+    The tokens come out of a generator (one row per line) rather than a
+    projection, so the optimizer cannot substitute the tokenizer into
+    filters on parsed fields: a filter on speed or time then reads the
+    tokens instead of splitting the line again for every field it touches.
+    """
+    one = F.array(F.struct(split_fields(F.col(line_col)).alias("_tokens")))
+    return lines.select(*keep, F.inline(one))
+
+
 def non_empty(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that hold any text; empty lines carry no record."""
     return lines.where(F.col(line_col) != "")
@@ -86,7 +98,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None, line_col: str =
     and cells that do not parse are NULL: no line is lost.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    tokens = spread(non_empty(lines, line_col)).select(*keep, split_fields(F.col(line_col)).alias("_tokens"))
+    tokens = tokenised(spread(non_empty(lines, line_col)), keep, line_col)
     return tokens.select(*keep, *typed_fields(F.col("_tokens")))
 
 
@@ -157,5 +169,5 @@ def malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     tokens, so no malformed line is dropped and no join is needed.
     """
     keep = [c for c in lines.columns if c != line_col]
-    tokens = spread(non_empty(lines, line_col)).select(*keep, split_fields(F.col(line_col)).alias("_tokens"))
+    tokens = tokenised(spread(non_empty(lines, line_col)), keep, line_col)
     return tokens.where(_is_malformed(F.col("_tokens"))).select(*keep, *typed_fields(F.col("_tokens")))

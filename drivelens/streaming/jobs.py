@@ -64,14 +64,34 @@ def live_daily_avg_speed(records: DataFrame, delay: str = "1 hour") -> DataFrame
     return daily.select("driver_id", utc_day(F.col("window.start")).alias("day"), "avg_speed")
 
 
+_SPEED_SPAN = 2**32
+_SPEED_OFFSET = 2**31
+
+
 def live_latest_speed(records: DataFrame) -> DataFrame:
-    """Each driver's latest speed by event time; the higher speed wins a tie."""
+    """Each driver's latest speed by event time; the higher speed wins a tie.
+
+    (time, speed) pairs are packed into one ``decimal(38,0)`` — the time in
+    microseconds above the 32-bit speed — whose maximum is the latest time
+    with its highest speed. A numeric maximum keeps the streaming
+    aggregation hash-based; a struct maximum would sort every batch.
+    """
+    span = F.lit(_SPEED_SPAN).cast("decimal(38,0)")
+    packed = F.unix_micros("event_time").cast("decimal(38,0)") * span + (
+        F.col("speed").cast("decimal(38,0)") + F.lit(_SPEED_OFFSET)
+    )
     latest = (
         records.where(F.col("event_time").isNotNull() & F.col("speed").isNotNull())
         .groupBy("driver_id")
-        .agg(F.max(F.struct("event_time", "speed")).alias("latest"))
+        .agg(F.max(packed.cast("decimal(38,0)")).alias("_latest"))
+    )
+    micros = F.floor(F.col("_latest") / span)
+    speed = F.col("_latest") - micros * span - F.lit(_SPEED_OFFSET)
+    return latest.select(
+        "driver_id",
+        F.timestamp_micros(micros.cast("long")).alias("event_time"),
+        speed.cast("int").alias("speed"),
     )
-    return latest.select("driver_id", F.col("latest.event_time").alias("event_time"), F.col("latest.speed").alias("speed"))
 
 
 def live_driver_summary(records: DataFrame) -> DataFrame:
