@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from drivelens.functions.time import file_date, utc_day
 from drivelens.schema import ALL_FLAG_FIELDS, DURATIONS, RECORD_FIELDS, SOURCE_FILE, TABLE_FIELDS
+from drivelens.sources.tables import spread
 
 
 def is_late(event_time: str = "event_time", source: str = SOURCE_FILE):
@@ -33,8 +34,12 @@ def file_record_counts(df: DataFrame) -> DataFrame:
 
 def dedup_exact(df: DataFrame) -> DataFrame:
     """One row per distinct 19-field record (NULL equals NULL, source file
-    ignored), with its number of ``copies`` and the least ``first_file``."""
-    return df.groupBy(*RECORD_FIELDS).agg(
+    ignored), with its number of ``copies`` and the least ``first_file``.
+
+    Grouping on every field barely shrinks the data before the shuffle,
+    so a table held in fewer partitions than cores is spread first.
+    """
+    return spread(df).groupBy(*RECORD_FIELDS).agg(
         F.count(F.lit(1)).alias("copies"), F.min(SOURCE_FILE).alias("first_file")
     )
 
@@ -43,9 +48,11 @@ def column_null_profile(df: DataFrame, columns: list[str] | None = None) -> Data
     """Per column: table rows, NULLs and distinct non-NULL values (exact).
 
     One aggregation computes every column's figures; Spark plans the
-    distinct counts together, expanding each row once per column.
+    distinct counts together, expanding each row once per column, so a
+    table held in fewer partitions than cores is spread first.
     """
     columns = columns or [c for c in TABLE_FIELDS if c in df.columns]
+    df = spread(df)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
