@@ -215,6 +215,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 # Pages ending within this many rows are answered together in one scan.
 SHARED_PAGE_ROWS = 1_000
+# Requests matching more than this share of the table get their own top-k.
+BROAD_SHARE = 0.5
 
 
 def _request_order_key(sort_column: Column) -> Column:
@@ -293,6 +295,7 @@ def browse_batch(
     requests: DataFrame,
     top_k_rows: int = TOP_K_ROWS,
     shared_page_rows: int = SHARED_PAGE_ROWS,
+    broad_share: float = BROAD_SHARE,
 ) -> tuple[DataFrame, DataFrame]:
     """Answer a batch of browse requests.
 
@@ -301,11 +304,14 @@ def browse_batch(
     ``rejected`` lists invalid requests with their reason.
 
     One scan counts every request's matches (a partial aggregation over
-    the request/row pairs; the result has one row per request). Requests
-    whose page ends within ``shared_page_rows`` are then paged together
-    from one more scan (see :func:`_shared_pages`); pages past the last
-    match need no scan at all; other deep pages get the single-request
-    plan of :func:`page`, told the match count. Request text is only ever
+    the request/row pairs; the result has one row per request). Selective
+    requests whose page ends within ``shared_page_rows`` are then paged
+    together from one more scan (see :func:`_shared_pages`), which sorts
+    their matches in each partition. A request matching more than
+    ``broad_share`` of the table would make that sort as large as the
+    table, so it gets the single-request plan of :func:`page` instead, a
+    top-k holding only its page end per partition; so do deep pages. Pages
+    past the last match need no scan at all. Request text is only ever
     a value: the sort column is matched against the shown columns and the
     term is compared as data.
     """
@@ -327,8 +333,11 @@ def browse_batch(
     def on_page(r) -> bool:
         return r.length > 0 and tallies[r.request_id][2] > r.start
 
-    shallow = [r for r in listed if on_page(r) and r.start + r.length <= shared_page_rows]
-    deep = [r for r in listed if on_page(r) and r.start + r.length > shared_page_rows]
+    def shared(r) -> bool:
+        return r.start + r.length <= shared_page_rows and tallies[r.request_id][2] <= broad_share * total
+
+    shallow = [r for r in listed if on_page(r) and shared(r)]
+    deep = [r for r in listed if on_page(r) and not shared(r)]
 
     parts = []
     if shallow:

@@ -90,9 +90,12 @@ def test_batch_answers_equal_single_requests(spark, small_dir):
 def test_batch_shared_scan_equals_per_request_plans(spark, small_dir, odd_dir):
     df = read_records(spark, odd_dir)
     requests = spark.read.parquet(f"{small_dir}/browse_requests.parquet")
-    shared, _ = ops.browse_batch(df, requests, shared_page_rows=10**12)
+    shared, _ = ops.browse_batch(df, requests, shared_page_rows=10**12, broad_share=2.0)
     single, _ = ops.browse_batch(df, requests, shared_page_rows=-1)
-    assert sorted(rows_of_spark(shared), key=repr) == sorted(rows_of_spark(single), key=repr)
+    mixed, _ = ops.browse_batch(df, requests, broad_share=0.05)
+    expected = sorted(rows_of_spark(single), key=repr)
+    assert sorted(rows_of_spark(shared), key=repr) == expected
+    assert sorted(rows_of_spark(mixed), key=repr) == expected
 
 
 def test_page_json_matches_browse(spark, small_dir):
