@@ -31,6 +31,11 @@ _SERIES_SCHEMA = T.StructType(
 )
 
 
+RECORDS_BY_DAY_EXPORT_SQL = (
+    f"SELECT {', '.join(TABLE_FIELDS)}, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM telemetry"
+)
+
+
 def write_summary(summary: DataFrame, path: str) -> None:
     """Write a driver summary as Parquet, losslessly (NULLs and any text kept)."""
     summary.write.mode("overwrite").parquet(path)

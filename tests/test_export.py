@@ -61,3 +61,11 @@ def test_speed_monitor_report_round_trip(spark, small_dir, scratch_dir):
     same_rows(export.read_series_json(spark, path), series)
     line = open(sorted(glob.glob(os.path.join(path, "part-*")))[0], encoding="utf-8").readline()
     assert set(json.loads(line)) == {"driver_id", "dates", "avg_speeds"}
+
+
+def test_exports_match_reference_sql(spark, medium_dir):
+    from drivelens.plans import speed as speed_jobs
+
+    assert_same(export.records_by_day_export(spark, medium_dir), medium_dir, export.RECORDS_BY_DAY_EXPORT_SQL)
+    assert_same(export.speed_monitor_report(spark, medium_dir), medium_dir, speed_jobs.SPEED_SERIES_SQL)
+    assert_same(export.driver_summary_report(spark, medium_dir), medium_dir, behavior_jobs.SUMMARY_LABELS_SQL)
