@@ -49,6 +49,8 @@ def spread(df: DataFrame) -> DataFrame:
     Parquet row group, say) is repartitioned round-robin to the core count;
     an input that already has enough partitions is returned unchanged, so a
     large table pays no extra shuffle. Streams are returned unchanged.
+    Meant for inputs read straight from storage: asking a plan that
+    contains a shuffle for its partition count would run that shuffle.
     """
     if df.isStreaming:
         return df
