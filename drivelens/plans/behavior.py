@@ -93,6 +93,34 @@ WHERE overspeed_total_s IS NOT NULL
 ORDER BY overspeed_total_s DESC, driver_id LIMIT 20"""
 
 
+def _episodes_sql(start_flag: str, end_flag: str, duration: str) -> str:
+    """Episodes in DuckDB SQL: each flagged start takes the first end marker
+    at or after it; every end marker closes one episode."""
+    return f"""
+WITH m AS (
+  SELECT driver_id, event_time AS t, {start_flag} = '1' AS is_start,
+         COALESCE({end_flag} = '1', false) AS is_end, speed, {duration} AS secs
+  FROM telemetry
+  WHERE driver_id IS NOT NULL AND event_time IS NOT NULL AND ({start_flag} = '1' OR {end_flag} = '1')),
+s AS (
+  SELECT a.driver_id, a.t, a.speed,
+         (SELECT MIN(b.t) FROM m b WHERE b.driver_id = a.driver_id AND b.is_end AND b.t >= a.t) AS episode_end
+  FROM m a WHERE a.is_start),
+g AS (
+  SELECT driver_id, episode_end, MIN(t) AS episode_start, COUNT(*) AS flagged_records, MAX(speed) AS max_speed
+  FROM s GROUP BY 1, 2),
+e AS (SELECT driver_id, t AS episode_end, MAX(secs) AS reported_s FROM m WHERE is_end GROUP BY 1, 2)
+SELECT COALESCE(g.driver_id, e.driver_id) AS driver_id, g.episode_start,
+       COALESCE(g.episode_end, e.episode_end) AS episode_end, COALESCE(g.flagged_records, 0) AS flagged_records,
+       g.max_speed, e.reported_s,
+       date_diff('second', g.episode_start, COALESCE(g.episode_end, e.episode_end)) AS span_s
+FROM g FULL OUTER JOIN e ON g.driver_id = e.driver_id AND g.episode_end = e.episode_end"""
+
+
+BEHAVIOR_EPISODES_SQL = _episodes_sql("overspeed", "overspeed_end", "overspeed_s")
+NEUTRAL_SLIDE_EPISODES_SQL = _episodes_sql("neutral_slide", "neutral_slide_end", "neutral_slide_s")
+
+
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's average speed, behaviour counts and duration totals."""
     return behavior.driver_summary(read_records(spark, data_dir))

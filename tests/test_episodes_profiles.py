@@ -103,3 +103,12 @@ def test_profiles_are_repeatable(spark, small_dir):
     a = {r.driver_id: r.profile for r in risk_profiles(df).collect()}
     b = {r.driver_id: r.profile for r in risk_profiles(df).collect()}
     assert a == b
+
+
+def test_episode_jobs_match_reference_sql(spark, medium_dir, odd_dir):
+    from drivelens.plans import behavior as jobs
+    from tests.compare import assert_same
+
+    for folder in (medium_dir, odd_dir):
+        assert_same(jobs.behavior_episodes(spark, folder), folder, jobs.BEHAVIOR_EPISODES_SQL)
+        assert_same(jobs.neutral_slide_episodes(spark, folder), folder, jobs.NEUTRAL_SLIDE_EPISODES_SQL)
