@@ -63,3 +63,24 @@ def test_global_numbering_uses_range_partitions(spark, small_dir):
 def test_filter_on_raw_columns_is_pushed_to_the_scan(spark, small_dir):
     plan = plan_of(speed.hourly_avg_speed(spark, small_dir))
     assert "PushedFilters: [IsNotNull(event_time)]" in plan
+
+
+def test_filters_on_parsed_fields_tokenise_each_line_once(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from drivelens.sources.landing import malformed_lines, records_from_lines
+
+    lines = spark.read.parquet(f"{small_dir}/landing_lines.parquet").select("file_name", "line_no", "line")
+    filtered = records_from_lines(lines).where(F.col("event_time").isNotNull() & F.col("speed").isNotNull())
+    assert plan_of(filtered).count("regexp_extract_all") == 1
+    assert plan_of(malformed_lines(lines)).count("regexp_extract_all") == 1
+
+
+def test_request_batch_limits_rows_before_the_shuffle(spark, small_dir):
+    from drivelens.operators import browse as ops
+    from drivelens.sources.tables import read_records
+
+    requests = spark.read.parquet(f"{small_dir}/browse_requests.parquet")
+    answers, _ = ops.browse_batch(read_records(spark, small_dir), requests, broad_share=2.0)
+    plan = plan_of(answers)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
