@@ -1,0 +1,17 @@
+"""Written tables that cut lineage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from drivelens.session import fresh_path
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written once to the cluster's shared folder, and read back.
+
+    Later steps then neither recompute it nor depend on the executors that made it.
+    """
+    path = fresh_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
