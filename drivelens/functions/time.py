@@ -9,22 +9,27 @@ _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def _whole(micros: Column, unit: int) -> Column:
+    """Whole units in a microsecond count, rounded down, exact for every timestamp."""
+    return F.round((micros - F.pmod(micros, F.lit(unit))) / F.lit(unit)).cast("bigint")
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp (NULL stays NULL)."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_whole(micros, _MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
     """Timestamp truncated to the start of its UTC clock hour."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.timestamp_micros(F.floor(micros / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 
 
 def day_end(ts: Column | str) -> Column:
     """The next UTC midnight after a timestamp: the end of its calendar day."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.timestamp_micros((F.floor(micros / F.lit(_MICROS_PER_DAY)) + 1) * F.lit(_MICROS_PER_DAY))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_DAY)) + F.lit(_MICROS_PER_DAY))
 
 
 def iso_date(day: Column | str) -> Column:
@@ -33,9 +38,9 @@ def iso_date(day: Column | str) -> Column:
 
 
 def file_date(path: Column | str) -> Column:
-    """The yyyy-MM-dd date written in a daily file's name, as a date."""
+    """The yyyy-MM-dd date written in a daily file's name, or NULL if it holds none."""
     col = F.col(path) if isinstance(path, str) else path
-    return F.to_date(F.regexp_extract(col, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(col, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def utc_text(ts: Column | str, fraction: bool = True) -> Column:
@@ -46,8 +51,8 @@ def utc_text(ts: Column | str, fraction: bool = True) -> Column:
     session time zone is.
     """
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    days = F.floor(micros / F.lit(_MICROS_PER_DAY))
-    of_day = micros - days * F.lit(_MICROS_PER_DAY)
+    days = _whole(micros, _MICROS_PER_DAY)
+    of_day = F.pmod(micros, F.lit(_MICROS_PER_DAY))
     seconds = F.floor(of_day / F.lit(1_000_000))
     sub = of_day - seconds * F.lit(1_000_000)
 

@@ -7,12 +7,11 @@ columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelens.functions.time import file_date, utc_day
 from drivelens.schema import ALL_FLAG_FIELDS, DURATIONS, RECORD_FIELDS, SOURCE_FILE, TABLE_FIELDS
-from drivelens.sources.tables import spread
 
 
 def is_late(event_time: str = "event_time", source: str = SOURCE_FILE):
@@ -36,23 +35,24 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     """One row per distinct 19-field record (NULL equals NULL, source file
     ignored), with its number of ``copies`` and the least ``first_file``.
 
-    Grouping on every field barely shrinks the data before the shuffle,
-    so a table held in fewer partitions than cores is spread first.
+    Files are ranked by name and the least rank is taken, since Spark can
+    hash-aggregate numbers but has to sort for a least string. The ranks
+    have one row per file, so they are broadcast.
     """
-    return spread(df).groupBy(*RECORD_FIELDS).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(SOURCE_FILE).alias("first_file")
-    )
+    files = df.select(F.col(SOURCE_FILE).alias("first_file")).distinct()
+    files = F.broadcast(files.withColumn("_rank", F.row_number().over(Window.orderBy("first_file"))))
+    numbered = df.join(files, F.col(SOURCE_FILE).eqNullSafe(F.col("first_file")))
+    groups = numbered.groupBy(*RECORD_FIELDS).agg(F.count(F.lit(1)).alias("copies"), F.min("_rank").alias("_rank"))
+    return groups.join(files, "_rank").select(*RECORD_FIELDS, "copies", "first_file")
 
 
 def column_null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per column: table rows, NULLs and distinct non-NULL values (exact).
 
     One aggregation computes every column's figures; Spark plans the
-    distinct counts together, expanding each row once per column, so a
-    table held in fewer partitions than cores is spread first.
+    distinct counts together, expanding each row once per column.
     """
     columns = columns or [c for c in TABLE_FIELDS if c in df.columns]
-    df = spread(df)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))

@@ -30,7 +30,6 @@ from drivelens.functions.search import search_predicate, searchable_text
 from drivelens.functions.time import utc_text
 from drivelens.operators.numbering import with_global_row_number
 from drivelens.schema import RECORD_SCHEMA, SEARCH_FIELDS, SHOWN_FIELDS
-from drivelens.sources.tables import spread
 
 TOP_K_ROWS = 50_000
 
@@ -86,9 +85,15 @@ def project_shown(df: DataFrame) -> DataFrame:
     return df.select(*SHOWN_FIELDS)
 
 
-def with_row_number(df: DataFrame, column: str, descending: bool = False, name: str = "row_num") -> DataFrame:
-    """Shown columns of every row, numbered 1..n in the grid order."""
-    numbered = with_global_row_number(project_shown(df), sort_order(column, descending), name)
+def with_row_number(
+    df: DataFrame, column: str, descending: bool = False, name: str = "row_num", partitions: int | None = None
+) -> DataFrame:
+    """Shown columns of every row, numbered 1..n in the grid order.
+
+    ``partitions`` is the number of ranges to sort in, by default the
+    session's number of shuffle partitions.
+    """
+    numbered = with_global_row_number(project_shown(df), sort_order(column, descending), name, partitions)
     return numbered.select(name, *SHOWN_FIELDS)
 
 
@@ -257,7 +262,7 @@ def _request_pairs(df: DataFrame, requests: DataFrame) -> DataFrame:
     """
     keyed = requests.withColumn("_needle", F.coalesce(F.lower("search_value"), F.lit("")))
     terms = F.broadcast(keyed.select("_needle").distinct())
-    shown = spread(df.select(*SHOWN_FIELDS)).select(
+    shown = df.select(*SHOWN_FIELDS).select(
         *SHOWN_FIELDS, F.array(*[searchable_text(f) for f in SEARCH_FIELDS]).alias("_texts")
     )
     matched = shown.join(terms, _term_matches(F.col("_texts"), F.col("_needle"))).drop("_texts")

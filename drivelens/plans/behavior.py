@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from drivelens.operators import behavior, episodes, profiles
+from drivelens.schema import BEHAVIOR_FLAGS
 from drivelens.sources.tables import read_records
 
 # Aggregates of the driver summary in DuckDB SQL, shared by the reference queries.
@@ -93,6 +94,20 @@ WHERE overspeed_total_s IS NOT NULL
 ORDER BY overspeed_total_s DESC, driver_id LIMIT 20"""
 
 
+_SET_FLAGS = " + ".join(f"COUNT(*) FILTER (WHERE {f} = '1')" for f in BEHAVIOR_FLAGS)
+
+DRIVER_DAY_RISK_TREND_SQL = f"""
+WITH daily AS (
+  SELECT driver_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS records,
+         ({_SET_FLAGS}) / COUNT(*) AS risk_score
+  FROM telemetry WHERE event_time IS NOT NULL GROUP BY 1, 2),
+sloped AS (
+  SELECT *, COUNT(*) OVER w AS days, regr_slope(risk_score, day - DATE '2025-03-01') OVER w AS slope
+  FROM daily WINDOW w AS (PARTITION BY driver_id))
+SELECT driver_id, day, records, risk_score,
+       CASE WHEN days = 1 THEN NULL WHEN abs(slope) < 1e-9 THEN 0 ELSE slope END AS trend
+FROM sloped"""
+
 def _episodes_sql(start_flag: str, end_flag: str, duration: str) -> str:
     """Episodes in DuckDB SQL: each flagged start takes the first end marker
     at or after it; every end marker closes one episode."""
@@ -184,3 +199,8 @@ def neutral_slide_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers grouped into low, medium and high risk profiles."""
     return profiles.risk_profiles(read_records(spark, data_dir))
+
+
+def driver_day_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's risk score per day, with its trend, to show who is improving."""
+    return profiles.daily_risk_trend(read_records(spark, data_dir))

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import os
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from drivelens.functions.csv_fields import bad_int, bad_time, field, split_fields, typed_fields
+from drivelens.functions.csv_fields import WRONG_COUNT, bad_int, bad_time, raw_fields, typed_fields
 from drivelens.schema import RECORD_FIELDS, SOURCE_FILE
-from drivelens.sources.tables import spread
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
@@ -36,6 +36,16 @@ def relative_name(file_path: Column, folder: str) -> Column:
     return F.when(F.startswith(path, F.lit(root)), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
 
 
+def read_text(source, folder: str) -> DataFrame:
+    """The lines of all files below a folder, from a batch or stream reader.
+
+    Only a line feed ends a line, with or without a carriage return before
+    it; a carriage return inside a line is data.
+    """
+    lines = source.option("recursiveFileLookup", "true").option("lineSep", "\n").format("text").load(folder)
+    return lines.select(F.regexp_replace("value", "\r$", "").alias("line"), "_metadata")
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below ``folder`` as ``(file_name, line_no, line)``.
 
@@ -49,10 +59,9 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     small row per block) then give each block's offset within its file.
     """
     raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
+        read_text(spark.read, folder)
         .select(
-            F.col("value").alias("line"),
+            "line",
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("pos"),
@@ -74,16 +83,14 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tokenised(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
-    """``keep`` columns plus ``_tokens``, the raw field tokens of each line.
+def split_lines(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+    """``keep`` columns plus the raw fields of each line.
 
-    The tokens come out of a generator (one row per line) rather than a
-    projection, so the optimizer cannot substitute the tokenizer into
-    filters on parsed fields: a filter on speed or time then reads the
-    tokens instead of splitting the line again for every field it touches.
+    The fields come out of a generator (one row per line) rather than a
+    projection, so the optimizer cannot substitute the parser into filters
+    and typed columns and split the line again for every field they touch.
     """
-    one = F.array(F.struct(split_fields(F.col(line_col)).alias("_tokens")))
-    return lines.select(*keep, F.inline(one))
+    return lines.select(*keep, F.inline(F.array(raw_fields(F.col(line_col)))))
 
 
 def non_empty(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -98,8 +105,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None, line_col: str =
     and cells that do not parse are NULL: no line is lost.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    tokens = tokenised(spread(non_empty(lines, line_col)), keep, line_col)
-    return tokens.select(*keep, *typed_fields(F.col("_tokens")))
+    return split_lines(non_empty(lines, line_col), keep, line_col).select(*keep, *typed_fields())
 
 
 def records_from_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line") -> DataFrame:
@@ -114,9 +120,8 @@ def read_records_csv(spark: SparkSession, folder: str) -> DataFrame:
     ``source_file`` is each file's path relative to ``folder``.
     """
     lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), F.col("value").alias("line"))
+        read_text(spark.read, folder)
+        .select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), "line")
     )
     return records_from_lines(lines)
 
@@ -134,40 +139,43 @@ def line_problems(lines: DataFrame, line_col: str = "line") -> DataFrame:
     are not problems of their own beyond the field count.
     """
     keep = [c for c in lines.columns if c != line_col]
-    line = F.col(line_col)
-    tokens = F.col("_tokens")
-    present = line != ""
+    empty = F.col(line_col) == ""
     checks = F.array(
-        F.when(~present, F.lit("empty")),
-        F.when(present & (F.size(tokens) != 19), F.lit("field_count")),
-        F.when(present & bad_int(field(tokens, 5)), F.lit("bad_speed")),
-        F.when(present & (bad_int(field(tokens, 13)) | bad_int(field(tokens, 16))), F.lit("bad_duration")),
-        F.when(present & bad_time(field(tokens, 8)), F.lit("bad_time")),
+        F.when(empty, F.lit("empty")),
+        *[F.when(~empty & failed, F.lit(problem)) for problem, failed in _field_problems().items()],
     )
     return (
-        spread(lines)
-        .select(*keep, line, split_fields(line).alias("_tokens"))
+        split_lines(lines, [*keep, line_col], line_col)
         .select(*keep, F.explode(F.filter(checks, lambda p: p.isNotNull())).alias("problem"))
     )
 
 
-def _is_malformed(tokens: Column) -> Column:
-    """True for a token array that is not a clean 19-field record."""
-    return (
-        (F.size(tokens) != 19)
-        | bad_int(field(tokens, 5))
-        | bad_int(field(tokens, 13))
-        | bad_int(field(tokens, 16))
-        | bad_time(field(tokens, 8))
-    )
+def _field_problems() -> dict[str, Column]:
+    """What can be wrong with the fields of a line that is not empty."""
+    return {
+        "field_count": F.col(WRONG_COUNT).isNotNull(),
+        "bad_speed": bad_int("speed"),
+        "bad_duration": bad_int("neutral_slide_s") | bad_int("overspeed_s"),
+        "bad_time": bad_time("event_time"),
+    }
+
+
+def _is_malformed() -> Column:
+    """True for a split line that is not a clean 19-field record."""
+    return reduce(Column.__or__, _field_problems().values())
 
 
 def malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-empty lines that have any problem, parsed permissively.
 
-    One pass: each line is tokenised once, judged and parsed from the same
-    tokens, so no malformed line is dropped and no join is needed.
+    One pass: each line is split once, judged and typed from the same
+    fields, so no malformed line is dropped and no join is needed.
     """
     keep = [c for c in lines.columns if c != line_col]
-    tokens = tokenised(spread(non_empty(lines, line_col)), keep, line_col)
-    return tokens.where(_is_malformed(F.col("_tokens"))).select(*keep, *typed_fields(F.col("_tokens")))
+    return split_lines(non_empty(lines, line_col), keep, line_col).where(_is_malformed()).select(*keep, *typed_fields())
+
+
+def clean_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The record rows of lines without any problem, with the other columns of ``lines`` first."""
+    keep = [c for c in lines.columns if c != line_col]
+    return split_lines(non_empty(lines, line_col), keep, line_col).where(~_is_malformed()).select(*keep, *typed_fields())

@@ -40,21 +40,3 @@ def register_records(df: DataFrame, name: str = "records", cache: bool = False)
         df = df.persist()
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
-
-    An input with fewer partitions than the cluster has cores (one large
-    Parquet row group, say) is repartitioned round-robin to the core count;
-    an input that already has enough partitions is returned unchanged, so a
-    large table pays no extra shuffle. Streams are returned unchanged.
-    Meant for inputs read straight from storage: asking a plan that
-    contains a shuffle for its partition count would run that shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

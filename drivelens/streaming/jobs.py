@@ -19,12 +19,25 @@ from pyspark.sql.streaming import StreamingQuery
 from drivelens.functions.time import day_end, utc_day
 from drivelens.operators.behavior import avg_speed, summary_aggs
 from drivelens.schema import SUMMARY_COLUMNS, TABLE_FIELDS
+from drivelens.sources.landing import records_from_lines
 
 ALERT_FIELDS = ["driver_id", "plate", "event_time", "speed", "site_name", "source_file"]
 
 
 def _run(writer, checkpoint: str, wait: bool) -> StreamingQuery:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Start a query that drains its source, with late rows judged by the watermark of their own batch.
+
+    Spark judges them by the batch before when a query may chain several
+    stateful operators; those here have one at most. A query keeps the
+    settings it was started with, so the session's own is put back at once.
+    """
+    conf, name = SparkSession.active().conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(name, before)
     if wait:
         query.awaitTermination()
     return query
@@ -53,12 +66,7 @@ def live_daily_avg_speed(records: DataFrame, delay: str = "1 hour") -> DataFrame
     The watermark for a micro-batch is the latest event time of earlier
     batches minus ``delay``; a record whose UTC day ended at or before it
     is dropped as late, as are records without a time.
-
-    Spark judges late rows against the previous batch's watermark when a
-    query may chain several stateful operators; this query has one, so the
-    session is set to judge them against the watermark of the batch itself.
     """
-    records.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     timed = records.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
     daily = timed.groupBy("driver_id", F.window("event_time", "1 day")).agg(avg_speed())
     return daily.select("driver_id", utc_day(F.col("window.start")).alias("day"), "avg_speed")
@@ -85,8 +93,8 @@ def live_latest_speed(records: DataFrame) -> DataFrame:
         .groupBy("driver_id")
         .agg(F.max(packed.cast("decimal(38,0)")).alias("_latest"))
     )
-    micros = F.floor(F.col("_latest") / span)
-    speed = F.col("_latest") - micros * span - F.lit(_SPEED_OFFSET)
+    micros = F.expr(f"(_latest - pmod(_latest, {_SPEED_SPAN}BD)) div {_SPEED_SPAN}BD")
+    speed = F.expr(f"pmod(_latest, {_SPEED_SPAN}BD)") - F.lit(_SPEED_OFFSET)
     return latest.select(
         "driver_id",
         F.timestamp_micros(micros.cast("long")).alias("event_time"),
@@ -123,38 +131,38 @@ SUMMARY_KEYS, SUMMARY_VALUES = ["driver_id"], SUMMARY_COLUMNS
 
 
 def late_rows_report(
-    spark: SparkSession, records: DataFrame, path: str, checkpoint: str, delay_hours: int = 1, wait: bool = True
+    spark: SparkSession, lines: DataFrame, path: str, checkpoint: str, delay_hours: int = 1, wait: bool = True
 ) -> StreamingQuery:
     """Per landed file, the rows the daily-speed stream drops as late and
-    the rows without a time.
+    the rows without a time; a file of blank lines has neither.
 
-    The watermark rule is applied explicitly: each batch's latest event
-    time is logged under ``<path>/maxima``, and a batch's watermark is the
-    latest logged time of earlier batches minus ``delay_hours``. Both logs
-    are keyed by batch id, so replays are idempotent.
+    ``lines`` is the stream of landed lines. The watermark rule is applied
+    explicitly: each batch logs the latest event time so far under
+    ``<path>/maxima``, so a batch reads one earlier entry, and its watermark
+    is that time minus ``delay_hours``. Both logs are keyed by batch id, so
+    replays are idempotent.
     """
     maxima_path = f"{path}/maxima"
-    report_path = f"{path}/report"
-    maxima_schema = "max_time timestamp, batch_id bigint"
-    # An empty entry before the first batch, so the log can always be read.
-    spark.createDataFrame([], "max_time timestamp").write.mode("ignore").parquet(f"{maxima_path}/batch_id=-1")
+    # An entry before the first batch, so there is always an earlier one.
+    spark.createDataFrame([(None,)], "max_time timestamp").write.mode("ignore").parquet(f"{maxima_path}/batch_id=-1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        earlier = spark.read.schema(maxima_schema).parquet(maxima_path).where(F.col("batch_id") < batch_id)
-        watermark = earlier.select(F.max("max_time") - F.expr(f"INTERVAL {int(delay_hours)} HOURS")).scalar()
-        per_file = batch.groupBy(F.col("source_file").alias("file_name")).agg(
+        before = spark.read.parquet(f"{maxima_path}/batch_id={batch_id - 1}").scalar()
+        watermark = before - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
+        records = records_from_lines(batch)
+        counts = records.groupBy(F.col("source_file").alias("file_name")).agg(
             F.count_if(day_end("event_time") <= watermark).alias("late_rows"),
             F.count_if(F.col("event_time").isNull()).alias("null_time_rows"),
         )
-        per_file.write.mode("overwrite").parquet(f"{report_path}/batch_id={batch_id}")
-        batch.agg(F.max("event_time").alias("max_time")).write.mode("overwrite").parquet(
+        per_file = batch.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
+        per_file.write.mode("overwrite").parquet(f"{path}/report/batch_id={batch_id}")
+        records.agg(F.greatest(F.max("event_time"), before).alias("max_time")).write.mode("overwrite").parquet(
             f"{maxima_path}/batch_id={batch_id}"
         )
         batch.unpersist()
 
-    writer = records.writeStream.foreachBatch(handle)
-    return _run(writer, checkpoint, wait)
+    return _run(lines.writeStream.foreachBatch(handle), checkpoint, wait)
 
 
 def read_late_rows_report(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelens.sources.landing import relative_name, records_from_lines
+from drivelens.sources.landing import read_text, records_from_lines, relative_name
+
+# Spark ignores files much older than the newest one; landed files may carry any date.
+_ANY_AGE = "36500d"
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -13,15 +16,10 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch; the
     checkpoint of the query that consumes the stream records which files
-    were taken, so a restart takes each file exactly once.
+    were taken, so a restart takes each file exactly once, however old it is.
     """
-    return (
-        spark.readStream.format("text")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), F.col("value").alias("line"))
-    )
+    source = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _ANY_AGE)
+    return read_text(source, folder).select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), "line")
 
 
 def stream_records(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:

@@ -55,7 +55,7 @@ def test_incremental_ingest_resumes_after_stop(spark, small_dir, scratch_dir):
     # A load that stopped after writing two files but before recording them.
     ingest_jobs.load_landed_files(spark, lines.where(lines.file_name.isin(first)), table, f"{scratch_dir}/lost")
     ingest_jobs.load_landed_files(spark, lines, table, manifest)
-    assert_same(ingest_jobs.read_history(spark, table), small_dir, ingest_jobs.INCREMENTAL_INGEST_SQL)
+    assert_same(ingest_jobs.read_history(spark, table, manifest), small_dir, ingest_jobs.INCREMENTAL_INGEST_SQL)
     pending = ingest_jobs.load_landed_files(spark, lines, table, manifest)
     assert pending.count() == 0
 

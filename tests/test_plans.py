@@ -65,15 +65,19 @@ def test_filter_on_raw_columns_is_pushed_to_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(event_time)]" in plan
 
 
-def test_filters_on_parsed_fields_tokenise_each_line_once(spark, small_dir):
+def test_filters_on_parsed_fields_split_each_line_once(spark, small_dir):
     from pyspark.sql import functions as F
 
     from drivelens.sources.landing import malformed_lines, records_from_lines
 
     lines = spark.read.parquet(f"{small_dir}/landing_lines.parquet").select("file_name", "line_no", "line")
     filtered = records_from_lines(lines).where(F.col("event_time").isNotNull() & F.col("speed").isNotNull())
-    assert plan_of(filtered).count("regexp_extract_all") == 1
-    assert plan_of(malformed_lines(lines)).count("regexp_extract_all") == 1
+    assert plan_of(filtered).count("from_csv") == 1
+    assert plan_of(malformed_lines(lines)).count("from_csv") == 1
+
+
+def test_exact_dedup_never_sorts_the_records(spark, small_dir):
+    assert "SortAggregate" not in plan_of(audit.dedup_exact_records(spark, small_dir))
 
 
 def test_request_batch_limits_rows_before_the_shuffle(spark, small_dir):
