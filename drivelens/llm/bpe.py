@@ -1,18 +1,17 @@
 """Encode and decode texts with a byte-level BPE tokenizer, exactly as its library does, but faster.
 
 A text is cut at single spaces between words, where no token can cross, and each distinct word is
-encoded once per task. Text that offers no such place, like a long run of letters, is halved until
-its parts are short. The parts are encoded in parallel and joined again in pairs: a window around
-each join is re-encoded, and grows until its outer tokens are those of the parts, on both sides. Two
-tokens that may stand side by side in one encoding may do so in every encoding, so the result is the
-encoding of the whole.
+encoded once. Text that offers no such place, like a long run of letters, is cut into short parts
+that are encoded in parallel and joined again in pairs: a window around each join is re-encoded, and
+grows until its outer tokens are those of the parts, on both sides. Two tokens that may stand side by
+side in one encoding may do so in every encoding, so the result is the encoding of the whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
+from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
@@ -23,15 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from drivelens.llm.text import row_slices, span_hashes
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LEAF_CHARS = 2048
 
 # How the tokenizer cuts a text before it merges bytes.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_ODD_SPACES = re.compile(r"[^\S \n]|\s |^ | \s| $")
 _MAX_WORDS = 400_000
 
+# ASCII bytes that are white space to some Unicode definition, and the first two bytes of all other
+# white space (some punctuation shares them, which only makes for longer stretches).
+_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_WIDE_SPACE = ((0xC2, 0x85), (0xC2, 0xA0), (0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80))
+
 
 def tokenizer_path() -> str:
     """The tokenizer file in the folder that the environment names in TOKENIZER_DIR."""
@@ -66,7 +70,7 @@ class Encoder:
         self.model = self.library.model
         self.leaf_chars = leaf_chars
         self.letters = _byte_letters()
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
         self.words = _Words(self)
         self.pieces: dict[str, bytes] = {}
         byte = {letter: b for b, letter in enumerate(self.letters)}
@@ -75,18 +79,35 @@ class Encoder:
         self.size = max(names) + 1
         self.token_bytes = [added[i] if i in added else bytes(byte[c] for c in names.get(i, "")) for i in range(self.size)]
 
-    def encode(self, text: str) -> bytes:
-        """The token ids of a text."""
-        if any(mark in text for mark in self.special):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = _BETWEEN_WORDS.split(text) if _ODD_SPACES.search(text) else text.split(" ")
-        first = self.encode_word(words[0])
-        return b"".join([first, *map(self.words.__getitem__, words[1:])])
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The token ids of each text; a null text has none.
+
+        Every distinct stretch between two words' spaces is encoded once for a slice of texts.
+        """
+        for _, _, data, offsets in row_slices(texts):
+            start = _safe_cuts(data, offsets)
+            end = np.append(start[1:], len(data))[: len(start)]
+            _, index, inverse = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+            raw = data.tobytes()
+            known = [self.words[raw[a:b]] for a, b in zip(start[index].tolist(), end[index].tolist(), strict=True)]
+            lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+            n = lengths[inverse]
+            done = np.append(0, np.cumsum(n))
+            shift = (np.cumsum(lengths) - lengths)[inverse] - done[:-1]
+            ids = np.frombuffer(b"".join(known), "<u4")[np.arange(done[-1]) + np.repeat(shift, n)]
+            edges = done[np.searchsorted(start, offsets)]
+            found = [ids[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            if any(mark in raw for mark in self.special):
+                for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+                    if any(mark in raw[a:b] for mark in self.special):
+                        whole = self.library.encode(raw[a:b].decode(), add_special_tokens=False)
+                        found[i] = np.array(whole.ids, "<u4").tobytes()
+            yield from found
 
     def encode_word(self, word: str) -> bytes:
         """The token ids of a stretch of text that no token crosses at either end."""
         out = []
-        for piece in _PIECES.findall(word):
+        for piece in [word] if word.lstrip(" ").isalpha() and word[:2] != "  " else _PIECES.findall(word):
             ids = self.pieces.get(piece)
             if ids is None:
                 if len(piece) > self.leaf_chars:
@@ -126,40 +147,41 @@ class Encoder:
 
 
 class _Words(dict):
-    """The token ids of words that follow a space, encoded when first asked for."""
+    """The token ids of stretches of text, encoded when first asked for."""
 
     def __init__(self, encoder: Encoder):
         super().__init__()
         self.encoder = encoder
 
-    def __missing__(self, word: str) -> bytes:
-        if len(word) > 64:
-            return self.encoder.encode_word(" " + word)
-        if len(self) >= _MAX_WORDS:
-            self.clear()
-        ids = self[word] = self.encoder.encode_word(" " + word)
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.encoder.encode_word(word.decode())
+        if len(word) <= 64:
+            if len(self) >= _MAX_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
 
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts begin, and each single space between two characters that are no white space."""
+    blank = np.append(_SPACE[data], False)
+    for first, second in _WIDE_SPACE:
+        at = np.flatnonzero((data[:-1] == first) & (data[1:] == second))
+        for i in range(2 if first == 0xC2 else 3):
+            blank[at + i] = True
+    cut = data == 32
+    cut[1:] &= ~blank[: len(data) - 1]
+    cut &= ~blank[1:]
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(cut)
+
+
 @cache
 def encoder(content: str) -> Encoder:
     """The encoder of this process for a tokenizer."""
     return Encoder(content)
 
 
-def encode(text: Column, tokenizer: str) -> Column:
-    """The token ids of a text, as little-endian unsigned 32-bit integers; a null text has none.
-
-    `tokenizer` is the content that `read_tokenizer` gives.
-    """
-
-    def encoded(texts: pa.Array) -> pa.Array:
-        own = encoder(tokenizer)
-        return pa.array([own.encode(text.as_py() or "") for text in texts], pa.binary())
-
-    return F.arrow_udf(encoded, "binary")(text)
-
-
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text of token ids; null ids give an empty text."""
 
@@ -172,5 +194,12 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """`doc_id`, `n_tokens` and `token_ids` of every document; other columns are ignored."""
-    ids = docs.select("doc_id", encode(F.col("text"), tokenizer).alias("token_ids"))
-    return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = list(encoder(tokenizer).encode(batch.column("text")))
+            n_tokens = [len(x) // 4 for x in ids]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_tokens, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "token_ids"])
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids binary"
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(encoded, schema)

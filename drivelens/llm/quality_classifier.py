@@ -1,8 +1,9 @@
 """A quality classifier from supervised subword embeddings.
 
 Every word, every pair of neighbouring words and every run of three or four bytes is hashed to one of
-a fixed number of learned vectors; all pairs of a word with itself share one. A document is the average of its vectors, and a softmax layer turns that into class probabilities.
-Vectors and layer are trained together by stochastic gradient descent on labelled documents.
+a fixed number of learned vectors; all pairs of a word with itself share one. A document is the
+average of its vectors, and a softmax layer turns that into class probabilities. Vectors and layer are
+trained together by stochastic gradient descent on labelled documents.
 
 The layer is linear, so for scoring each vector folds into one number, its pull towards the good
 class. The model sent to the tasks has a fixed size, and a text is scored in a single pass.

@@ -17,7 +17,7 @@ import pyarrow as pa
 SPACES = b" \t\n\v\f\r"
 _IS_SPACE = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(SPACES, np.uint8))
 _BASE = 0x9E3779B97F4A7C15 - 2  # odd, and one more than an odd multiple of two
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass

@@ -80,8 +80,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(cells, kinds, strict=True)], columns)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                parts.append(own.encode(text.as_py() or "") + end)
+            for doc_id, ids in zip(batch.column("doc_id"), own.encode(batch.column("text")), strict=True):
+                parts.append(ids + end)
                 names.append(doc_id.as_py())
                 ends.append(ends[-1] + len(parts[-1]) // 4)
                 if ends[-1] >= BLOCK_IDS:
@@ -94,12 +94,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 
 def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The blocks of token files, with `start` counted from the first shard."""
+    """The blocks of token files, with `start` counted from the first shard.
+
+    What is broadcast has one row for each shard of 32 MB, so the blocks stay where they are read.
+    """
     blocks = spark.read.schema(_BLOCKS).parquet(path)
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     shards = shards.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return blocks.join(shards, "shard").withColumn("start", F.col("start") + F.col("before"))
+    return blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("start") + F.col("before"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

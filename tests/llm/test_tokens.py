@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -67,10 +68,10 @@ def odd_texts() -> list[str]:
 
 def test_encoding_equals_the_library_and_decodes_to_the_text(tokenizer):
     library, own = Tokenizer.from_str(tokenizer), bpe.Encoder(tokenizer, leaf_chars=300)
-    for text in odd_texts():
-        ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == ids, text[:80]
-        assert own.decode(own.encode(text)) == text
+    texts = odd_texts()
+    for text, ids in zip(texts, own.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:80]
+        assert own.decode(ids) == text
     broken = [ids[0] for ids in (library.encode("é", add_special_tokens=False).ids, [220])]
     assert own.decode(np.array(broken[:1], "<u4").tobytes()) == library.decode(broken[:1], skip_special_tokens=False)
 
