@@ -62,10 +62,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count(kind: str) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how much personal data of each common kind it holds, and all spans."""
     found = personal_data.find_personal_data(_documents(spark, data_dir))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
     base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
     digest = F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
