@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drivelens.functions.search import searchable_text
 from drivelens.operators import behavior, browse, speed
 from drivelens.schema import SEARCH_FIELDS, SHOWN_FIELDS, TABLE_FIELDS
+from drivelens.session import fresh_path
 from drivelens.sources.tables import read_records, read_table
 
 
@@ -207,8 +208,12 @@ def validate_browse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def browse_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to every valid request of the browse request batch."""
-    answers, _rejected = browse.browse_batch(read_records(spark, data_dir), read_table(spark, data_dir, "browse_requests"))
+    """Answers to every valid request of the browse request batch.
+
+    Invalid requests are written with their reasons to a table of their own in the shared folder.
+    """
+    answers, rejected = browse.browse_batch(read_records(spark, data_dir), read_table(spark, data_dir, "browse_requests"))
+    rejected.write.parquet(fresh_path(spark, "rejected-requests"))
     return answers
 
 

@@ -14,6 +14,7 @@ CASES = [
     (jobs.plate_summary, jobs.PLATE_SUMMARY_SQL),
     (jobs.site_summary, jobs.SITE_SUMMARY_SQL),
     (jobs.top_overspeed_drivers, jobs.TOP_OVERSPEED_DRIVERS_SQL),
+    (jobs.driver_day_risk_trend, jobs.DRIVER_DAY_RISK_TREND_SQL),
 ]
 
 
