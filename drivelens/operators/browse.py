@@ -251,7 +251,7 @@ def _term_matches(texts: Column, needle: Column) -> Column:
     return needle.isNull() | (needle == F.lit("")) | found
 
 
-def _request_pairs(df: DataFrame, requests: DataFrame) -> DataFrame:
+def _request_pairs(df: DataFrame, requests: DataFrame, partitions: int | None) -> DataFrame:
     """(request, matching row) pairs from one scan of ``df``.
 
     Rows are matched against the batch's distinct search terms (requests
@@ -262,7 +262,8 @@ def _request_pairs(df: DataFrame, requests: DataFrame) -> DataFrame:
     """
     keyed = requests.withColumn("_needle", F.coalesce(F.lower("search_value"), F.lit("")))
     terms = F.broadcast(keyed.select("_needle").distinct())
-    shown = df.select(*SHOWN_FIELDS).select(
+    records = df.select(*SHOWN_FIELDS)
+    shown = (records.repartition(partitions) if partitions else records).select(
         *SHOWN_FIELDS, F.array(*[searchable_text(f) for f in SEARCH_FIELDS]).alias("_texts")
     )
     matched = shown.join(terms, _term_matches(F.col("_texts"), F.col("_needle"))).drop("_texts")
@@ -301,6 +302,7 @@ def browse_batch(
     top_k_rows: int = TOP_K_ROWS,
     shared_page_rows: int = SHARED_PAGE_ROWS,
     broad_share: float = BROAD_SHARE,
+    partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Answer a batch of browse requests.
 
@@ -319,6 +321,10 @@ def browse_batch(
     past the last match need no scan at all. Request text is only ever
     a value: the sort column is matched against the shown columns and the
     term is compared as data.
+
+    Every record is compared with every distinct term. ``partitions`` deals
+    the records evenly to that many tasks for this, where the table has
+    fewer of its own.
     """
     spark = df.sparkSession
     checked = requests.join(validate_requests(requests), "request_id")
@@ -329,7 +335,7 @@ def browse_batch(
     listed = valid.orderBy("request_id").collect()
     valid_df = spark.createDataFrame([tuple(r) for r in listed], _REQUEST_SCHEMA)
 
-    pairs = _request_pairs(df, valid_df)
+    pairs = _request_pairs(df, valid_df, partitions)
     matched = {r.request_id: r.n for r in pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = df.count()
     tallies = {r.request_id: (r.draw, total, matched.get(r.request_id, 0)) for r in listed}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from drivelens.functions.search import searchable_text
 from drivelens.operators import behavior, browse, speed
+from drivelens.operators.numbering import default_partitions
 from drivelens.schema import SEARCH_FIELDS, SHOWN_FIELDS, TABLE_FIELDS
 from drivelens.session import fresh_path
 from drivelens.sources.tables import read_records, read_table
@@ -212,7 +213,8 @@ def browse_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Invalid requests are written with their reasons to a table of their own in the shared folder.
     """
-    answers, rejected = browse.browse_batch(read_records(spark, data_dir), read_table(spark, data_dir, "browse_requests"))
+    records, requests = read_records(spark, data_dir), read_table(spark, data_dir, "browse_requests")
+    answers, rejected = browse.browse_batch(records, requests, partitions=default_partitions(records))
     rejected.write.parquet(fresh_path(spark, "rejected-requests"))
     return answers
 
