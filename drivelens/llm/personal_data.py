@@ -23,7 +23,7 @@ KINDS = (*BASE_KINDS, "login", "secret")
 CUES = (
     "token", "password", "passwd", "secret", "api_key", "apikey", "access_key", "private_key",
     "account", "iban", "passport", "ssn",
-)
+)
 SCHEMES = ("http://", "https://", "ftp://", "ssh://", "postgresql://", "mysql://")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -63,7 +63,7 @@ def _octets(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
     for i in range(0, len(parts) - 3, 4):
         four = parts[i : i + 4]
         stop = at + len(".".join(four))
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in four):
+        if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in four):
             found.append((at, stop, "ip"))
         at = stop + 1
     return found

@@ -118,7 +118,7 @@ def test_every_job_takes_empty_tables(spark, docs, scratch_dir):
         jobs.remove_copied_passages, jobs.classify_quality, jobs.rate_quality, jobs.find_benchmark_items, jobs.find_personal_data,
         jobs.group_near_duplicates, jobs.remove_repeated_text, jobs.shard_documents, jobs.encode_and_decode, jobs.write_tokens,
         corpus_pipeline.run,
-    ):
+    ):
         assert job(spark, scratch_dir).count() == 0, job
 
 
