@@ -14,8 +14,6 @@ Pages are computed without moving the table into one task:
 
 * a page ending within ``top_k_rows`` is a distributed top-k (each
   partition keeps its best ``start + length`` rows);
-* a page ending within ``top_k_rows`` of the last match is a top-k in the
-  reverse order, numbered from the end;
 * any other page numbers all matches with
   :func:`drivelens.operators.numbering.with_global_row_number`.
 """
@@ -24,14 +22,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from drivelens.functions.search import search_predicate, searchable_text
+from drivelens.functions.search import search_predicate
 from drivelens.functions.time import utc_text
 from drivelens.operators.numbering import with_global_row_number
-from drivelens.schema import RECORD_SCHEMA, SEARCH_FIELDS, SHOWN_FIELDS
+from drivelens.schema import RECORD_SCHEMA, SHOWN_FIELDS
 
-TOP_K_ROWS = 50_000
+TOP_K_ROWS = 1_000
 
 
 def resolve_sort_column(name: str | None) -> str | None:
@@ -114,12 +111,10 @@ def page(
     start: int = 0,
     length: int = 10,
     top_k_rows: int = TOP_K_ROWS,
-    known_total: int | None = None,
 ) -> DataFrame:
     """Rows ``start + 1`` to ``start + length`` of ``df`` in the grid order,
     with their ``row_num``. Fewer rows past the end; none for ``length`` 0.
-    Negative bounds are an error. ``known_total``, when given, is the
-    number of rows of ``df`` and saves counting them for deep pages."""
+    Negative bounds are an error."""
     if start < 0 or length < 0:
         raise ValueError(f"start and length must not be negative (got {start}, {length})")
     order = sort_order(column, descending)
@@ -129,15 +124,6 @@ def page(
     end = start + length
     if end <= top_k_rows:
         return _top_rows(shown, order, end).where(F.col("row_num") > start)
-    total = known_total if known_total is not None else shown.count()
-    if start >= total:
-        return _empty_page(df)
-    from_end = total - start
-    if from_end <= top_k_rows:
-        reverse = sort_order(column, not descending)
-        tail = _top_rows(shown, reverse, from_end)
-        numbered = tail.select((F.lit(total) - F.col("row_num") + 1).alias("row_num"), *SHOWN_FIELDS)
-        return numbered.where(F.col("row_num") <= end)
     numbered = with_row_number(df, column, descending)
     return numbered.where(F.col("row_num").between(start + 1, end))
 
@@ -194,8 +180,8 @@ def top_speed_records(df: DataFrame, k: int = 100) -> DataFrame:
 REQUEST_REASONS = ["bad_column", "bad_direction", "bad_start", "bad_length"]
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Check each browse request; ``reason`` is the first failing check or NULL.
+def check_requests(requests: DataFrame) -> DataFrame:
+    """The browse requests with what their check found; ``reason`` is the first failing check or NULL.
 
     ``sort_column`` is the shown column the request names (ignoring case),
     ``descending`` its direction; either is NULL when it is not valid.
@@ -211,167 +197,16 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("length") < 0, F.lit("bad_length"))
     )
     return requests.select(
-        "request_id",
+        "*",
         reason.alias("reason"),
         sort_column.alias("sort_column"),
-        descending.cast(T.BooleanType()).alias("descending"),
-    )
-
-
-# Pages ending within this many rows are answered together in one scan.
-SHARED_PAGE_ROWS = 1_000
-# Requests matching more than this share of the table get their own top-k.
-BROAD_SHARE = 0.5
-
-
-def _request_order_key(sort_column: Column) -> Column:
-    """Each row's grid-order key for the request's sort column.
-
-    A struct compared field by field, NULLs first: one slot per column
-    type holds the chosen column (the other slots are NULL for every row of
-    the request, so they never decide), then every shown column follows in
-    table order. Sorting it descending is the exact reverse.
-    """
-    slots = {}
-    for c in SHOWN_FIELDS:
-        kind = RECORD_SCHEMA[c].dataType.simpleString()
-        slot = slots.get(kind)
-        slots[kind] = F.when(sort_column == c, F.col(c)) if slot is None else slot.when(sort_column == c, F.col(c))
-    chosen = [slot.alias(f"_by_{kind}") for kind, slot in sorted(slots.items())]
-    return F.struct(*chosen, *[F.col(c) for c in SHOWN_FIELDS])
-
-
-def _term_matches(texts: Column, needle: Column) -> Column:
-    """The literal grid search: does any of a row's lower-cased searched
-    ``texts`` contain the request's lower-cased ``needle``? A NULL or empty
-    needle matches every row."""
-    found = F.lit(False)
-    for i in range(len(SEARCH_FIELDS)):
-        found = found | F.coalesce(F.contains(F.get(texts, i), needle), F.lit(False))
-    return needle.isNull() | (needle == F.lit("")) | found
-
-
-def _request_pairs(df: DataFrame, requests: DataFrame, partitions: int | None) -> DataFrame:
-    """(request, matching row) pairs from one scan of ``df``.
-
-    Rows are matched against the batch's distinct search terms (requests
-    often repeat a term), each row's searched texts lower-cased once and
-    each term once, so the nested-loop join only compares strings; the
-    requests are then attached to their term with a hash join. Both small
-    sides are bounded by the batch, which was collected to validate it.
-    """
-    keyed = requests.withColumn("_needle", F.coalesce(F.lower("search_value"), F.lit("")))
-    terms = F.broadcast(keyed.select("_needle").distinct())
-    records = df.select(*SHOWN_FIELDS)
-    shown = (records.repartition(partitions) if partitions else records).select(
-        *SHOWN_FIELDS, F.array(*[searchable_text(f) for f in SEARCH_FIELDS]).alias("_texts")
-    )
-    matched = shown.join(terms, _term_matches(F.col("_texts"), F.col("_needle"))).drop("_texts")
-    return matched.join(F.broadcast(keyed), "_needle")
-
-
-def _shared_pages(pairs: DataFrame, max_end: int) -> DataFrame:
-    """Pages of many shallow requests, numbered by one window.
-
-    Each request's matches are numbered in its own order. Only ranks up to
-    ``max_end`` are kept, so Spark keeps that many rows per request in
-    every partition before the shuffle: a request matching the whole table
-    moves no more than ``max_end`` rows per partition.
-    """
-    key = _request_order_key(F.col("sort_column"))
-    ordered = Window.partitionBy("request_id").orderBy(
-        F.when(~F.col("descending"), key).asc_nulls_first(), F.when(F.col("descending"), key).desc_nulls_last()
+        descending.cast("boolean").alias("descending"),
     )
-    ranked = pairs.select(
-        "request_id", "start", "length", *SHOWN_FIELDS, F.row_number().over(ordered).alias("_rank")
-    ).where(F.col("_rank") <= max_end)
-    return ranked.where(
-        (F.col("_rank") > F.col("start")) & (F.col("_rank") <= F.col("start") + F.col("length"))
-    ).select("request_id", F.col("_rank").cast("bigint").alias("row_num"), *SHOWN_FIELDS)
-
-
-_REQUEST_SCHEMA = (
-    "request_id bigint, draw int, search_value string, sort_column string, descending boolean, start int, length int"
-)
-_TALLY_SCHEMA = "request_id bigint, draw int, records_total bigint, records_filtered bigint"
 
 
-def browse_batch(
-    df: DataFrame,
-    requests: DataFrame,
-    top_k_rows: int = TOP_K_ROWS,
-    shared_page_rows: int = SHARED_PAGE_ROWS,
-    broad_share: float = BROAD_SHARE,
-    partitions: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Answer a batch of browse requests.
-
-    Returns ``(answers, rejected)``. ``answers`` holds, for every valid
-    request, its browse rows led by ``request_id`` and ``draw``;
-    ``rejected`` lists invalid requests with their reason.
-
-    One scan counts every request's matches (a partial aggregation over
-    the request/row pairs; the result has one row per request). Selective
-    requests whose page ends within ``shared_page_rows`` are then paged
-    together from one more scan (see :func:`_shared_pages`), which sorts
-    their matches in each partition. A request matching more than
-    ``broad_share`` of the table would make that sort as large as the
-    table, so it gets the single-request plan of :func:`page` instead, a
-    top-k holding only its page end per partition; so do deep pages. Pages
-    past the last match need no scan at all. Request text is only ever
-    a value: the sort column is matched against the shown columns and the
-    term is compared as data.
-
-    Every record is compared with every distinct term. ``partitions`` deals
-    the records evenly to that many tasks for this, where the table has
-    fewer of its own.
-    """
-    spark = df.sparkSession
-    checked = requests.join(validate_requests(requests), "request_id")
-    rejected = checked.where(F.col("reason").isNotNull()).select("request_id", "draw", "reason")
-    valid = checked.where(F.col("reason").isNull()).select(
-        "request_id", "draw", "search_value", "sort_column", "descending", "start", "length"
-    )
-    listed = valid.orderBy("request_id").collect()
-    valid_df = spark.createDataFrame([tuple(r) for r in listed], _REQUEST_SCHEMA)
-
-    pairs = _request_pairs(df, valid_df, partitions)
-    matched = {r.request_id: r.n for r in pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = df.count()
-    tallies = {r.request_id: (r.draw, total, matched.get(r.request_id, 0)) for r in listed}
-    tally_df = spark.createDataFrame([(k, *v) for k, v in tallies.items()], _TALLY_SCHEMA)
-
-    def on_page(r) -> bool:
-        return r.length > 0 and tallies[r.request_id][2] > r.start
-
-    def shared(r) -> bool:
-        return r.start + r.length <= shared_page_rows and tallies[r.request_id][2] <= broad_share * total
-
-    shallow = [r for r in listed if on_page(r) and shared(r)]
-    deep = [r for r in listed if on_page(r) and not shared(r)]
-
-    parts = []
-    if shallow:
-        ids = [r.request_id for r in shallow]
-        max_end = max(r.start + r.length for r in shallow)
-        parts.append(_shared_pages(pairs.where(F.col("request_id").isin(ids)), max_end))
-    for r in deep:
-        one = page(search(df, r.search_value), r.sort_column, r.descending, r.start, r.length, top_k_rows,
-                   known_total=tallies[r.request_id][2])
-        parts.append(one.select(F.lit(r.request_id).cast("bigint").alias("request_id"), *one.columns))
-
-    null_fields = [F.lit(None).cast(RECORD_SCHEMA[c].dataType).alias(c) for c in SHOWN_FIELDS]
-    empty_ids = [r.request_id for r in listed if not on_page(r)]
-    answers = tally_df.where(F.col("request_id").isin(empty_ids)).select(
-        "request_id", "draw", "records_total", "records_filtered", F.lit(0).cast("bigint").alias("row_num"),
-        *null_fields,
-    )
-    for part in parts:
-        rows = part.join(F.broadcast(tally_df), "request_id").select(
-            "request_id", "draw", "records_total", "records_filtered", "row_num", *SHOWN_FIELDS
-        )
-        answers = answers.unionByName(rows)
-    return answers, rejected
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """Only the id and the result of :func:`check_requests` of each browse request."""
+    return check_requests(requests).select("request_id", "reason", "sort_column", "descending")
 
 
 def page_json(browsed: DataFrame, draw: int) -> DataFrame:

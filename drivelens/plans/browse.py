@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from drivelens.functions.search import searchable_text
 from drivelens.operators import behavior, browse, speed
-from drivelens.operators.numbering import default_partitions
+from drivelens.operators.browse_batch import browse_batch
 from drivelens.schema import SEARCH_FIELDS, SHOWN_FIELDS, TABLE_FIELDS
 from drivelens.session import fresh_path
 from drivelens.sources.tables import read_records, read_table
@@ -208,17 +208,23 @@ def validate_browse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.validate_requests(read_table(spark, data_dir, "browse_requests"))
 
 
-def browse_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to every valid request of the browse request batch.
-
-    Invalid requests are written with their reasons to a table of their own in the shared folder.
-    """
-    records, requests = read_records(spark, data_dir), read_table(spark, data_dir, "browse_requests")
-    answers, rejected = browse.browse_batch(records, requests, partitions=default_partitions(records))
+def _answer_requests(spark: SparkSession, data_dir: str, requests: str) -> DataFrame:
+    """Answers to a table of requests; invalid ones are written with their reasons to the shared folder."""
+    answers, rejected = browse_batch(read_records(spark, data_dir), read_table(spark, data_dir, requests))
     rejected.write.parquet(fresh_path(spark, "rejected-requests"))
     return answers
 
 
+def browse_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every valid request of a small batch, as one page load of many grids sends."""
+    return _answer_requests(spark, data_dir, "browse_requests")
+
+
+def browse_request_batch_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every valid request of a batch of thousands, as collected over a day."""
+    return _answer_requests(spark, data_dir, "browse_requests_large")
+
+
 def page_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON response to the 'north' browse request, with draw 1."""
     return browse.page_json(browse_records(spark, data_dir), draw=1)

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from drivelens.operators import browse as ops
+from drivelens.operators.browse_batch import browse_batch
 from drivelens.plans import browse as jobs
 from drivelens.sources.tables import read_records
 from tests.compare import assert_same, rows_of_spark
@@ -74,7 +75,7 @@ def test_unknown_sort_column_is_rejected(spark, small_dir):
 def test_batch_answers_equal_single_requests(spark, small_dir):
     df = read_records(spark, small_dir)
     requests = spark.read.parquet(f"{small_dir}/browse_requests.parquet")
-    answers, rejected = ops.browse_batch(df, requests)
+    answers, rejected = browse_batch(df, requests)
     valid = [r for r in ops.validate_requests(requests).collect() if r.reason is None]
     reqs = {r.request_id: r for r in requests.collect()}
     assert rejected.count() + len(valid) == requests.count()
@@ -87,15 +88,20 @@ def test_batch_answers_equal_single_requests(spark, small_dir):
         assert all(r.draw == q.draw for r in got if r.request_id == v.request_id)
 
 
-def test_batch_shared_scan_equals_per_request_plans(spark, small_dir, odd_dir):
+def test_batch_answers_do_not_depend_on_blocks_or_ranges(spark, small_dir, odd_dir):
     df = read_records(spark, odd_dir)
     requests = spark.read.parquet(f"{small_dir}/browse_requests.parquet")
-    shared, _ = ops.browse_batch(df, requests, shared_page_rows=10**12, broad_share=2.0)
-    single, _ = ops.browse_batch(df, requests, shared_page_rows=-1)
-    mixed, _ = ops.browse_batch(df, requests, broad_share=0.05)
-    expected = sorted(rows_of_spark(single), key=repr)
-    assert sorted(rows_of_spark(shared), key=repr) == expected
-    assert sorted(rows_of_spark(mixed), key=repr) == expected
+    whole, _ = browse_batch(df, requests)
+    split, _ = browse_batch(df, requests, requests_per_block=20, partitions=3)
+    assert sorted(rows_of_spark(split), key=repr) == sorted(rows_of_spark(whole), key=repr)
+
+
+def test_batch_over_an_empty_table_gives_empty_pages(spark, small_dir):
+    requests = spark.read.parquet(f"{small_dir}/browse_requests.parquet")
+    answers, rejected = browse_batch(read_records(spark, small_dir).limit(0), requests)
+    rows = answers.collect()
+    assert len(rows) + rejected.count() == requests.count()
+    assert {(r.records_total, r.records_filtered, r.row_num) for r in rows} == {(0, 0, 0)}
 
 
 def test_page_json_matches_browse(spark, small_dir):

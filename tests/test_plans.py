@@ -78,13 +78,3 @@ def test_filters_on_parsed_fields_split_each_line_once(spark, small_dir):
 
 def test_exact_dedup_never_sorts_the_records(spark, small_dir):
     assert "SortAggregate" not in plan_of(audit.dedup_exact_records(spark, small_dir))
-
-
-def test_request_batch_limits_rows_before_the_shuffle(spark, small_dir):
-    from drivelens.operators import browse as ops
-    from drivelens.sources.tables import read_records
-
-    requests = spark.read.parquet(f"{small_dir}/browse_requests.parquet")
-    answers, _ = ops.browse_batch(read_records(spark, small_dir), requests, broad_share=2.0)
-    plan = plan_of(answers)
-    assert "WindowGroupLimit" in plan and "Partial" in plan
