@@ -134,8 +134,9 @@ def _answer_block(ranked: DataFrame, total: int, block: tuple[Row, ...], partiti
     )
     value = F.explode(F.array(*[_sort_value(c) for c in columns])).alias("value")
     keys = [F.col("value.column"), F.col("value.number").asc_nulls_first(), F.col("value.text").asc_nulls_first(), F.col("rank")]
-    matched = ranked.withColumn("bits", _term_bits(terms)).select("rank", "bits", value)
-    ordered = matched.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+    # Kept too, as the sort reads its input twice: for samples, and for the rows.
+    matched = ranked.withColumn("bits", _term_bits(terms)).checkpoint()
+    ordered = matched.select("rank", "bits", value).repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
     # Both passes must see the same ranges, so the sorted rows are kept.
     ordered = ordered.select("value.column", "rank", "bits").checkpoint()
 
@@ -155,7 +156,7 @@ def _answer_block(ranked: DataFrame, total: int, block: tuple[Row, ...], partiti
     for place in touched.select("range", "request", "column", "term", "before", (F.col("skipped") + 1).alias("first"), "last").collect():
         places.setdefault(place.range, []).append(place)
 
-    picked = _pick_ranks(ordered, places, len(terms)).join(F.broadcast(tallies), "request").join(ranked, "rank")
+    picked = _pick_ranks(ordered, places, len(terms)).join(F.broadcast(tallies), "request").join(matched, "rank")
     row_num = F.when(F.col("descending"), F.col("matches") - F.col("position") + 1).otherwise(F.col("position"))
     head = ["request_id", "draw", F.lit(total).cast("bigint").alias("records_total"), F.col("matches").alias("records_filtered")]
     nothing = [F.lit(None).cast(RECORD_SCHEMA[c].dataType).alias(c) for c in SHOWN_FIELDS]
