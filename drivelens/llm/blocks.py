@@ -41,12 +41,11 @@ def by_doc(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
 
 def bucket_slices(keys: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each bucket that gets any of the hashes: its number, and their positions in order."""
-    bucket = (keys % np.uint64(n_buckets)).astype(np.int64)
+    bucket = keys % np.uint64(n_buckets)
     order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-    for i in range(n_buckets):
-        if edges[i + 1] > edges[i]:
-            yield i, order[edges[i] : edges[i + 1]]
+    found, first = np.unique(bucket[order], return_index=True)
+    for i, at in zip(found.tolist(), np.split(order, first[1:]), strict=False):
+        yield i, at
 
 
 def is_in(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
