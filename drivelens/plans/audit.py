@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelens.operators import audit
+from drivelens.operators import audit, cleaning
 from drivelens.schema import ALL_FLAG_FIELDS, RECORD_FIELDS, TABLE_FIELDS
+from drivelens.session import fresh_path
 from drivelens.sources.tables import read_records
 
 _DAY = "CAST(event_time AT TIME ZONE 'UTC' AS DATE)"
@@ -103,3 +104,27 @@ def gps_fix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site names written in several ways (case, spacing, Unicode form)."""
     return audit.site_name_variants(read_records(spark, data_dir))
+
+
+_NO_FIX = (
+    "latitude IS NULL OR longitude IS NULL OR COALESCE(TRY_CAST(latitude AS DOUBLE) = 0, false) "
+    "OR COALESCE(TRY_CAST(longitude AS DOUBLE) = 0, false)"
+)
+_CORRECTED = (
+    {c: f"NULLIF(upper(trim({c})), '')" for c in ("driver_id", "plate")}
+    | {c: f"CASE WHEN NOT ({_NO_FIX}) THEN {c} END" for c in ("latitude", "longitude")}
+    | {c: f"CASE WHEN {c} = '1' THEN {c} END" for c in ALL_FLAG_FIELDS}
+)
+
+CLEAN_RECORDS_SQL = f"""
+WITH corrected AS (SELECT {", ".join(f"{_CORRECTED.get(c, c)} AS {c}" for c in TABLE_FIELDS)} FROM telemetry)
+SELECT {", ".join(f"corrected.{c}" for c in RECORD_FIELDS)}, MIN(source_file) AS source_file, COUNT(*) AS copies
+FROM corrected GROUP BY {", ".join(f"corrected.{c}" for c in RECORD_FIELDS)}"""
+
+
+def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record history with its known faults corrected, written as a table of its own."""
+    path = fresh_path(spark, "clean-records")
+    cleaned = cleaning.clean_records(read_records(spark, data_dir))
+    cleaned.write.parquet(path)
+    return spark.read.schema(cleaned.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelens.operators import behavior, episodes, profiles
+from drivelens.operators import behavior, episodes, hotspots, profiles
 from drivelens.schema import BEHAVIOR_FLAGS
 from drivelens.sources.tables import read_records
 
@@ -204,3 +204,23 @@ def driver_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_day_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's risk score per day, with its trend, to show who is improving."""
     return profiles.daily_risk_trend(read_records(spark, data_dir))
+
+
+_FIX = r"regexp_full_match({0}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST({0} AS DOUBLE) <> 0 AND abs(TRY_CAST({0} AS DOUBLE)) <= {1}"
+
+DANGER_HOTSPOTS_SQL = f"""
+WITH fixes AS (
+  SELECT CAST(floor(CAST(latitude AS DECIMAL(30,24)) * 100) AS INT) AS cell_lat,
+         CAST(floor(CAST(longitude AS DECIMAL(30,24)) * 100) AS INT) AS cell_lon, driver_id,
+         COALESCE({" OR ".join(f"COALESCE({c} = '1', false)" for c in BEHAVIOR_FLAGS)}) AS danger
+  FROM telemetry WHERE {_FIX.format("latitude", 90)} AND {_FIX.format("longitude", 180)}),
+fleet AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE danger) AS d FROM fixes),
+cells AS (SELECT cell_lat, cell_lon, COUNT(*) AS records, COUNT(*) FILTER (WHERE danger) AS dangerous_records,
+                 COUNT(DISTINCT driver_id) AS drivers FROM fixes GROUP BY 1, 2)
+SELECT cells.*, (dangerous_records / records) / (d / n) AS risk_ratio
+FROM cells, fleet WHERE dangerous_records * n > records * d"""
+
+
+def danger_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells where dangerous driving is more frequent than in the whole fleet."""
+    return hotspots.danger_hotspots(read_records(spark, data_dir))
