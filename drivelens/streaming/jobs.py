@@ -6,8 +6,9 @@ checkpoint and commit log deliver every row exactly once across restarts.
 Aggregates run in update mode, so state for closed days is evicted at the
 watermark. Each micro-batch's updated rows are written by ``foreachBatch``
 to a changelog folder named by the batch id; a replayed batch overwrites
-its own folder, so restarts never count a file twice. :func:`current_view`
-reads the latest row of each key from the changelog.
+its own folder, so restarts never count a file twice. Every few batches the
+latest row of each key is written as a snapshot, and :func:`current_view`
+reads the last snapshot and the changes after it.
 """
 
 from __future__ import annotations
@@ -107,12 +108,44 @@ def live_driver_summary(records: DataFrame) -> DataFrame:
     return records.groupBy("driver_id").agg(*summary_aggs())
 
 
-def write_changelog(updates: DataFrame, path: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
-    """Run an update-mode aggregate, writing each batch's changed rows to
-    ``<path>/batch_id=<n>``; replays overwrite their own batch."""
+SNAPSHOT_EVERY = 20
+
+
+def _latest_rows(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The latest value of every key, from the last snapshot in ``log`` and the changes after it."""
+    last = log.where("kind = 'snapshot'").agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    recent = log.where((F.col("batch_id") > last) | ((F.col("batch_id") == last) & (F.col("kind") == "snapshot")))
+    latest = recent.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def write_changelog(
+    updates: DataFrame,
+    path: str,
+    checkpoint: str,
+    keys: list[str],
+    wait: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> StreamingQuery:
+    """Run an update-mode aggregate whose rows are told apart by ``keys``,
+    writing each batch's changed rows to ``<path>/kind=change/batch_id=<n>``.
+
+    Every ``snapshot_every`` batches the latest row of each key goes to
+    ``<path>/kind=snapshot``, so readers never go through the whole log.
+    Replays overwrite what their own batch wrote. Changes before the last
+    snapshot are no longer read; they are left for the owner to archive.
+    """
+    spark, values = updates.sparkSession, [c for c in updates.columns if c not in keys]
+    # An empty snapshot before the first batch, so that the log can be read before it has any.
+    spark.createDataFrame([], updates.schema).write.mode("ignore").parquet(f"{path}/kind=snapshot/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/kind=change/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            log = spark.read.parquet(path)
+            earlier = log.where((F.col("kind") == "change") | (F.col("batch_id") < batch_id))
+            snapshot = _latest_rows(earlier, keys, values)
+            snapshot.write.mode("overwrite").parquet(f"{path}/kind=snapshot/batch_id={batch_id}")
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
     return _run(writer, checkpoint, wait)
@@ -120,9 +153,7 @@ def write_changelog(updates: DataFrame, path: str, checkpoint: str, wait: bool =
 
 def current_view(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
     """The latest value of every key in a changelog written by :func:`write_changelog`."""
-    log = spark.read.parquet(path)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _latest_rows(spark.read.parquet(path), keys, values)
 
 
 DAILY_KEYS, DAILY_VALUES = ["driver_id", "day"], ["avg_speed"]

@@ -105,12 +105,30 @@ def test_latest_speed_keeps_the_ends_of_the_range(spark, scratch_dir):
     speeds = {"a": 2**31 - 1, "b": -(2**31), "c": 0}
     land(scratch_dir, "s.csv", "".join(f"{d},,,,{s},,,1969-12-31 23:59:59.999999\n" for d, s in speeds.items()))
     out = fresh_path(spark, "latest")
-    jobs.write_changelog(jobs.live_latest_speed(stream_records(spark, scratch_dir)), out, fresh_path(spark, "latest-checkpoint"))
+    jobs.write_changelog(jobs.live_latest_speed(stream_records(spark, scratch_dir)), out, fresh_path(spark, "latest-checkpoint"), jobs.LATEST_KEYS)
     found = jobs.current_view(spark, out, jobs.LATEST_KEYS, jobs.LATEST_VALUES)
     assert {r.driver_id: r.speed for r in found.collect()} == speeds
     assert {r.t for r in found.select(utc_text("event_time").alias("t")).collect()} == {"1969-12-31 23:59:59.999999"}
 
 
+def test_the_current_view_starts_from_the_last_snapshot(spark, scratch_dir):
+    out, checkpoint = fresh_path(spark, "log"), fresh_path(spark, "log-checkpoint")
+    for i, speed in enumerate([10, 20, 30, 40, 50]):
+        land(scratch_dir, f"{i}.csv", f"a,,,,{speed},,,2017-01-01 00:00:0{i}\nd{i},,,,{speed},,,2017-01-01 00:00:00\n")
+        updates = jobs.live_latest_speed(stream_records(spark, scratch_dir))
+        jobs.write_changelog(updates, out, checkpoint, jobs.LATEST_KEYS, snapshot_every=2)
+
+    def speeds():
+        return {r.driver_id: r.speed for r in jobs.current_view(spark, out, jobs.LATEST_KEYS, jobs.LATEST_VALUES).collect()}
+
+    expected = {"a": 50, "d0": 10, "d1": 20, "d2": 30, "d3": 40, "d4": 50}
+    assert speeds() == expected
+    # A row made up for the test, in a batch that the last snapshot covers.
+    stray = spark.createDataFrame([("stray", None, 1)], "driver_id string, event_time timestamp, speed int")
+    stray.write.mode("append").parquet(f"{out}/kind=change/batch_id=1")
+    assert speeds() == expected
+
+
 def test_a_file_of_blank_lines_is_reported(spark, scratch_dir):
     land(scratch_dir, "blank.csv", "\n\n")
     land(scratch_dir, "x.csv", LINES[3] + "\n")
