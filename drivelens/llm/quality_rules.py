@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drivelens.llm.tables import saved
 from drivelens.llm.text import (
     SPACES,
     ascii_lower,
@@ -180,7 +181,8 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(total), "slot": np.arange(len(total)), "total": total})
 
     parts = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("binary").alias("text"))
-    slots = parts.mapInArrow(sums, "lang string, slot long, total double").groupBy("lang", "slot").agg(F.sum("total").alias("total"))
+    summed = parts.mapInArrow(sums, "lang string, slot long, total double").groupBy("lang", "slot").agg(F.sum("total").alias("total"))
+    slots = saved(summed, "references")  # both results below come from one pass over the texts
     vector = slots.groupBy("lang").agg(F.transform(F.sort_array(F.collect_list(F.struct("slot", "total"))), lambda x: x["total"]).alias("sums"))
     largest = vector.orderBy(F.element_at("sums", -1).desc(), "lang").limit(limits.max_languages).collect()
     whole = slots.groupBy("slot").agg(F.sum("total").alias("total")).orderBy("slot").collect()
