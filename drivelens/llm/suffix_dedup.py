@@ -11,14 +11,20 @@ elsewhere can hold a repeat:
   Burrows-Wheeler transforms are: the order of all suffixes one byte further left follows from the
   present order by a stable distribution on the byte before each, and the common prefixes of
   neighbours follow from the present ones. No suffixes are sorted or compared.
+
+A merge takes place in one task. An anchor inside a line that very many documents share, each with
+other text around it, has too many segments for that. Their strings of the given length are dealt
+out by hash instead, each to meet its copies, so no task holds all segments of such an anchor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +33,10 @@ from drivelens.llm.text import row_slices, rolling_hashes, sliding_min, span_has
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
+MERGED_SEGMENTS = 4096  # most different segments of one anchor to merge
 
 _PAIRS = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("anchors", pa.binary()), ("segments", pa.binary()), ("several", pa.binary())])
-_TEXTS = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("segments", pa.binary()), ("places", pa.binary()), ("texts", pa.binary())])
+_TEXTS = pa.schema([("kind", pa.string()), ("bucket", pa.int64()), ("block", pa.int64()), ("segments", pa.binary()), ("places", pa.binary()), ("texts", pa.binary())])
 _ANSWER = pa.schema([("block", pa.int64()), ("kind", pa.string()), ("segments", pa.binary()), ("places", pa.binary())])
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_text", pa.binary())])
 
@@ -72,6 +79,22 @@ def _segments(texts: pa.Array, size: int) -> _Segments:
     return _Segments(*[np.concatenate(parts) for parts in zip(*found, strict=True)])
 
 
+def _strings(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Start and hash of every string of `size` bytes inside a text, some texts at a time."""
+    base = 0
+    for _, _, data, offsets in row_slices(texts, 1 << 20):
+        if len(data) >= size:
+            left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+            starts = np.flatnonzero(left >= size)
+            yield starts + base, rolling_hashes(data, size)[starts]
+        base += len(data)
+
+
+def _of_kind(answers: pa.Table, kind: str) -> np.ndarray:
+    """The hashes in all answers of a kind, in ascending order."""
+    return np.sort(joined(hashes(answers.filter(pc.equal(answers.column("kind"), kind)).column("segments"))))
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key first stands, in the order of the keys, and how often it occurs."""
     _, first, counts = np.unique(keys, return_index=True, return_counts=True)
@@ -121,7 +144,7 @@ def remove_repeats(docs: DataFrame, repeat_bytes: int = REPEAT_BYTES) -> DataFra
     A null text is empty. Every row counts as a document, also if its id repeats or is null, so the
     text of a repeated row is removed from both. Columns other than `doc_id` and `text` are ignored.
     """
-    size = repeat_bytes
+    size, most = repeat_bytes, MERGED_SEGMENTS
     blocks, n_buckets = into_blocks(docs)
 
     def send_hashes(table: pa.Table) -> pa.Table:
@@ -145,10 +168,11 @@ def remove_repeats(docs: DataFrame, repeat_bytes: int = REPEAT_BYTES) -> DataFra
         group, family = np.cumsum(new) - 1, np.cumsum(new_anchor) - 1
         again = (np.bincount(group, 1.0 + several) > 1)[group]
         # An anchor with several segments, one of them without a copy: compare one copy of each.
-        compare = (np.bincount(family, new) > 1) & (np.bincount(family, ~again) > 0)
-        send = compare[family] & new
+        different = np.bincount(family, new)
+        compare = (different > 1) & (np.bincount(family, ~again) > 0)
+        send, many = compare[family] & new, (different > most)[family]
         out = []
-        for kind, chosen in (("whole", again), ("send", send)):
+        for kind, chosen in (("whole", again), ("merge", send & ~many), ("split", send & many)):
             keys, rows_of = contents[chosen], source[chosen]
             at = np.argsort(rows_of, kind="stable")
             edges = np.searchsorted(rows_of[at], np.arange(len(sent) + 1))
@@ -164,16 +188,36 @@ def remove_repeats(docs: DataFrame, repeat_bytes: int = REPEAT_BYTES) -> DataFra
         data, _ = text_bytes(texts)
         found = _segments(texts, size)
         first, _ = _distinct(found.content)
-        first = first[is_in(found.content[first], np.sort(joined(hashes(answers.column("segments")))))]
+        merge, split = (first[is_in(found.content[first], _of_kind(answers, kind))] for kind in ("merge", "split"))
         out = []
-        for bucket, at in bucket_slices(found.anchor[first], n_buckets):
-            at = first[at]
+        for bucket, at in bucket_slices(found.anchor[merge], n_buckets):
+            at = merge[at]
             places = np.stack([found.place[at], found.end[at] - found.start[at]]).astype(np.int64)
             content = b"".join(data[a:b].tobytes() for a, b in zip(found.start[at], found.end[at], strict=True))
-            out.append((bucket, number, found.content[at].tobytes(), places.tobytes(), content))
+            out.append(("merge", bucket, number, found.content[at].tobytes(), places.tobytes(), content))
+        if len(split):
+            # Segments may overlap, but a string starts in only one of them.
+            begins, ends = found.start[split], found.end[split] - size + 1
+            inside = np.cumsum(np.bincount(begins, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)) > 0
+            strings = np.concatenate([keys[inside[starts]] for starts, keys in _strings(texts, size)])
+            first, counts = _distinct(strings)
+            strings, several = strings[first], counts > 1
+            for bucket, at in bucket_slices(strings, n_buckets):
+                out.append(("split", bucket, number, strings[at].tobytes(), several[at].tobytes(), b""))
         return rows(_TEXTS, out)
 
+    def answer_strings(table: pa.Table) -> pa.Table:
+        sent = hashes(table.column("segments"))
+        several = np.concatenate([np.frombuffer(x.as_buffer(), bool) for x in table.column("places")])
+        ordered = np.sort(np.concatenate([*sent, joined(sent)[several]]))
+        again = ordered[1:][ordered[1:] == ordered[:-1]]
+        hits = [keys[is_in(keys, again)] for keys in sent]
+        blocks_of = table.column("block").to_pylist()
+        return rows(_ANSWER, [(block, "string", keys.tobytes(), b"") for block, keys in zip(blocks_of, hits, strict=True) if len(keys)])
+
     def answer_texts(table: pa.Table) -> pa.Table:
+        if table.column("kind")[0].as_py() == "split":
+            return answer_strings(table)
         sent = hashes(table.column("segments"))
         places = [np.frombuffer(x.as_buffer(), np.int64).reshape(2, -1) for x in table.column("places")]
         texts = [
@@ -199,8 +243,13 @@ def remove_repeats(docs: DataFrame, repeat_bytes: int = REPEAT_BYTES) -> DataFra
         found = _segments(texts, size)
         kinds = np.array(answers.column("kind").to_pylist(), object)
         keys = hashes(answers.column("segments"))
-        whole = is_in(found.content, np.sort(joined([k for k, kind in zip(keys, kinds, strict=True) if kind == "whole"])))
+        whole = is_in(found.content, _of_kind(answers, "whole"))
         starts, ends = [found.start[whole]], [found.end[whole]]
+        strings = _of_kind(answers, "string")
+        if len(strings):
+            for at, string in _strings(texts, size):
+                starts.append(at[is_in(string, strings)])
+                ends.append(starts[-1] + size)
         parts = joined([k for k, kind in zip(keys, kinds, strict=True) if kind == "part"])
         if len(parts):
             cells = [c for c, kind in zip(answers.column("places"), kinds, strict=True) if kind == "part"]
@@ -223,8 +272,8 @@ def remove_repeats(docs: DataFrame, repeat_bytes: int = REPEAT_BYTES) -> DataFra
 
     by_block = blocks.groupBy("block")
     pairs = by_block.applyInArrow(send_hashes, _ddl(_PAIRS)).groupBy("bucket").applyInArrow(answer_hashes, _ddl(_ANSWER))
-    wanted = pairs.where(F.col("kind") == "send")
+    wanted = pairs.where(F.col("kind").isin("merge", "split"))
     segments = by_block.cogroup(wanted.groupBy("block")).applyInArrow(send_texts, _ddl(_TEXTS))
-    parts = segments.groupBy("bucket").applyInArrow(answer_texts, _ddl(_ANSWER))
+    parts = segments.groupBy("kind", "bucket").applyInArrow(answer_texts, _ddl(_ANSWER))
     known = pairs.where(F.col("kind") == "whole").unionByName(parts)
     return by_block.cogroup(known.groupBy("block")).applyInArrow(cut, _ddl(_RESULT))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from drivelens.llm import simhash
+from drivelens.llm import simhash, suffix_dedup
 from drivelens.llm.components import connected_components
 from drivelens.llm.substring_dedup import find_duplicate_passages
 from drivelens.llm.suffix_dedup import merge_suffixes, remove_repeats
@@ -41,8 +42,10 @@ def test_copied_passages_are_those_an_earlier_document_holds(docs, rows, small_b
     assert all(sum(s.end - s.start for s in r.spans) == r.n_removed for r in found)
 
 
+@pytest.mark.parametrize("most", [0, 4096])
 @pytest.mark.parametrize("size", [5, 40])
-def test_repeated_bytes_go_wherever_they_stand(docs, rows, small_blocks, size):
+def test_repeated_bytes_go_wherever_they_stand(docs, rows, small_blocks, monkeypatch, size, most):
+    monkeypatch.setattr(suffix_dedup, "MERGED_SEGMENTS", most)
     texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
     seen = Counter(text[i : i + size] for _, text in texts for i in range(len(text) - size + 1))
     expected = Counter()
@@ -58,6 +61,27 @@ def test_repeated_bytes_go_wherever_they_stand(docs, rows, small_blocks, size):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_text)) for r in found) == expected
 
 
+def test_no_task_merges_all_texts_around_a_common_line(spark, small_blocks, monkeypatch):
+    pick, most = random.Random(7), 8
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    line, shared = ("".join(pick.choices(letters, k=k)) for k in (190, 30))
+    around = [("".join(pick.choices(letters, k=250)), "".join(pick.choices(letters, k=250))) for _ in range(60)]
+    texts = [before + line + after for before, after in around]
+    texts[50] = around[50][0] + line + shared + around[50][1]
+    texts[55] = around[55][0] + line + shared + around[55][1]
+
+    def merge_few(segments, places, size):
+        anchors = Counter(bytes(s[at : at + suffix_dedup.ANCHOR_BYTES]) for s, at in zip(segments, places, strict=True))
+        assert max(anchors.values()) <= most
+        return merge_suffixes(segments, places, size)
+
+    monkeypatch.setattr(suffix_dedup, "merge_suffixes", merge_few)
+    monkeypatch.setattr(suffix_dedup, "MERGED_SEGMENTS", most, raising=False)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.kept_text.decode() for r in remove_repeats(table).collect()}
+    assert kept == dict(enumerate(texts)) | {i: "".join(around[i]) for i in (50, 55)}
+
+
 def test_merged_suffixes_give_the_repeated_part_of_each_segment():
     texts = [b"xxabcdefyy", b"zabcdefz", b"qqqdqqqqq"]  # aligned at the "d"
     start, end = merge_suffixes([np.frombuffer(t, np.uint8) for t in texts], np.array([5, 4, 3]), 4)
