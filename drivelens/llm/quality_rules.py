@@ -2,8 +2,9 @@
 
 Each document is reduced to two histograms, one of character classes and one of common function
 words. Both are compared with the average document of the same language by Jensen-Shannon distance;
-tables, shouting, symbol noise and word lists lie far from it. Documents too short for a histogram
-to mean anything are only held to the base rules (too few words, too much repetition).
+tables, shouting, symbol noise and word lists lie far from it. Documents with too few words for the
+second histogram are judged by the first alone, and those too short for either are only held to the
+base rules (too few words, too much repetition).
 """
 
 from __future__ import annotations
@@ -50,13 +51,17 @@ _WORDS = sorted({w for line in COMMON_WORDS.values() for w in line.split()})
 
 @dataclass(frozen=True)
 class Limits:
-    """The largest accepted mean of both distances, and the lengths below which none is judged.
+    """The largest accepted distances, and the lengths from which on they are judged.
+
+    `distance` is for the mean of both distances, from `min_words` words on. Texts with fewer words,
+    but at least `min_chars` characters, are held to `class_distance` by their character classes.
 
     At most `max_languages` languages get a reference of their own; the documents of all others are
     compared with the average over the whole corpus, so the references have a fixed size.
     """
 
     distance: float = 0.235
+    class_distance: float = 0.32
     min_chars: int = 200
     min_words: int = 60
     max_languages: int = 256
@@ -154,6 +159,15 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
+def _long_enough(classes: np.ndarray, common: np.ndarray, limits: Limits) -> np.ndarray:
+    """Which documents have enough characters, and which enough words, for a histogram to mean something.
+
+    `min_words` words are always enough characters too.
+    """
+    words = common.sum(axis=1) >= limits.min_words
+    return np.stack([words | (classes.sum(axis=1) >= limits.min_chars), words])
+
+
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Row-wise Jensen-Shannon distance, from 0 (equal) to 1 (nothing in common)."""
     middle = (p + q) / 2
@@ -163,7 +177,7 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str | None, np.ndarray]:
-    """The average histograms of each language, over all documents long enough to be judged.
+    """The average histograms of each language, each over all documents long enough for it.
 
     Keys are the values of `lang`, "" for a null one, and None for the whole corpus.
     """
@@ -174,10 +188,11 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str
             for low, high, data, offsets in row_slices(batch.column("text")):
                 words = find_words(data, offsets)
                 _, classes, common = _histograms(data, offsets, words)
-                shares = np.hstack([_shares(classes), _shares(common), np.ones((high - low, 1))])
-                good = (classes.sum(axis=1) >= limits.min_chars) & (common.sum(axis=1) >= limits.min_words)
-                for lang in set(langs[low:high][good]):
-                    total = shares[good & (langs[low:high] == lang)].sum(axis=0)
+                enough = _long_enough(classes, common, limits)
+                ones = np.ones((high - low, 1))
+                shares = np.hstack([np.hstack([_shares(x), ones]) * long[:, None] for x, long in zip((classes, common), enough, strict=True)])
+                for lang in set(langs[low:high][enough[0]]):
+                    total = shares[langs[low:high] == lang].sum(axis=0)
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(total), "slot": np.arange(len(total)), "total": total})
 
     parts = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("binary").alias("text"))
@@ -188,7 +203,8 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str
     whole = slots.groupBy("slot").agg(F.sum("total").alias("total")).orderBy("slot").collect()
     out = {row["lang"]: np.array(row["sums"]) for row in largest}
     out[None] = np.array([row["total"] for row in whole]) if whole else np.zeros(0)
-    return {lang: v[:-1] / v[-1] for lang, v in out.items() if len(v)}
+    n = _CLASSES.shape[1]
+    return {lang: np.append(v[:n] / v[n], v[n + 1 : -1] / max(v[-1], 1)) for lang, v in out.items() if len(v)}
 
 
 RATING = (
@@ -220,8 +236,9 @@ def quality_rating(text: Column, lang: Column, references: dict[str | None, np.n
                 own = np.array([references.get(x, references[None]) for x in names[low:high]])
                 apart[0] = js_distance(_shares(classes), own[:, :n_classes])
                 apart[1] = js_distance(_shares(common), own[:, n_classes:])
-                apart[:, (classes.sum(axis=1) < limits.min_chars) | (n_words < limits.min_words)] = np.nan
-            far = apart.mean(axis=0) > limits.distance
+            enough = _long_enough(classes, common, limits)
+            apart[~enough] = np.nan
+            far = np.where(enough[1], apart.mean(axis=0) > limits.distance, apart[0] > limits.class_distance)
             parts.append([
                 n_words,
                 by_byte[:, :128].sum(axis=1) + by_byte[:, 192:].sum(axis=1) - by_byte @ _byte_set(SPACES),

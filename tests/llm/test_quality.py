@@ -41,6 +41,15 @@ def test_text_unlike_its_language_is_dropped(spark):
     assert sorted(r.doc_id for r in rules.keep_good_documents(table).collect()) == list(range(40))
 
 
+def test_symbol_noise_of_few_words_is_dropped(spark):
+    pick = random.Random(8)
+    prose = [" ".join(pick.choices(PROSE, k=k)) + "." for k in [120] * 40 + [55] * 5]
+    noise = [" ".join(f"{w}{i}***%%%" for i, w in enumerate(pick.choices(PROSE, k=k))) for k in (30, 59)]
+    noise.append(" ".join("".join(pick.choices("ABCDEFGH0123456789+/=", k=500)) for _ in range(25)))
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + noise)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in rules.keep_good_documents(table).collect()) == list(range(45))
+
+
 def test_distance_runs_from_equal_to_disjoint():
     p, q = np.array([[0.5, 0.5, 0], [1, 0, 0]]), np.array([[0.5, 0.5, 0], [0, 0.5, 0.5]])
     assert np.allclose(rules.js_distance(p, q), [0, 1])
