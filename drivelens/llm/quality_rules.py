@@ -55,16 +55,12 @@ class Limits:
 
     `distance` is for the mean of both distances, from `min_words` words on. Texts with fewer words,
     but at least `min_chars` characters, are held to `class_distance` by their character classes.
-
-    At most `max_languages` languages get a reference of their own; the documents of all others are
-    compared with the average over the whole corpus, so the references have a fixed size.
     """
 
     distance: float = 0.235
     class_distance: float = 0.32
     min_chars: int = 200
     min_words: int = 60
-    max_languages: int = 256
 
 
 def _class_table() -> np.ndarray:
@@ -176,10 +172,10 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((parts[0] + parts[1]) / 2, 0, 1))
 
 
-def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str | None, np.ndarray]:
+def language_references(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The average histograms of each language, each over all documents long enough for it.
 
-    Keys are the values of `lang`, "" for a null one, and None for the whole corpus.
+    One row for each value of `lang`, "" for a null one, with both histograms in one array `reference`.
     """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,14 +193,13 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str
 
     parts = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("binary").alias("text"))
     summed = parts.mapInArrow(sums, "lang string, slot long, total double").groupBy("lang", "slot").agg(F.sum("total").alias("total"))
-    slots = saved(summed, "references")  # both results below come from one pass over the texts
-    vector = slots.groupBy("lang").agg(F.transform(F.sort_array(F.collect_list(F.struct("slot", "total"))), lambda x: x["total"]).alias("sums"))
-    largest = vector.orderBy(F.element_at("sums", -1).desc(), "lang").limit(limits.max_languages).collect()
-    whole = slots.groupBy("slot").agg(F.sum("total").alias("total")).orderBy("slot").collect()
-    out = {row["lang"]: np.array(row["sums"]) for row in largest}
-    out[None] = np.array([row["total"] for row in whole]) if whole else np.zeros(0)
+    slots = F.sort_array(F.collect_list(F.struct("slot", "total")))
+    vector = summed.groupBy("lang").agg(F.transform(slots, lambda x: x["total"]).alias("sums"))
     n = _CLASSES.shape[1]
-    return {lang: np.append(v[:n] / v[n], v[n + 1 : -1] / max(v[-1], 1)) for lang, v in out.items() if len(v)}
+    classes, n_classes = F.slice("sums", 1, n), F.element_at("sums", n + 1)
+    words, n_words = F.slice("sums", n + 2, len(_WORDS) + 1), F.greatest(F.element_at("sums", -1), F.lit(1.0))
+    reference = F.concat(F.transform(classes, lambda x: x / n_classes), F.transform(words, lambda x: x / n_words))
+    return saved(vector.select("lang", reference.alias("reference")), "references")
 
 
 RATING = (
@@ -213,16 +208,17 @@ RATING = (
 )
 
 
-def quality_rating(text: Column, lang: Column, references: dict[str | None, np.ndarray], limits: Limits = Limits()) -> Column:
-    """A struct of base counts, distances from the language reference, and the verdict `kept`.
+def quality_rating(text: Column, reference: Column, limits: Limits = Limits()) -> Column:
+    """A struct of base counts, distances from the language's `reference`, and the verdict `kept`.
 
     A null text counts as empty and fails the base rules. A distance is null where the document is
-    too short to be judged, or where the corpus gave no reference.
+    too short to be judged, or where its language has no reference.
     """
-    n_classes = _CLASSES.shape[1]
+    n_classes, width = _CLASSES.shape[1], _CLASSES.shape[1] + len(_WORDS) + 1
 
-    def rate(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        names = [x or "" for x in langs.to_pylist()]
+    def rate(texts: pa.Array, references: pa.Array) -> pa.Array:
+        expected = np.full((len(texts), width), np.nan)
+        expected[references.is_valid().to_numpy(zero_copy_only=False)] = references.flatten().to_numpy().reshape(-1, width)
         parts = []
         for low, high, data, offsets in row_slices(texts):
             words, n = find_words(data, offsets), high - low
@@ -231,11 +227,8 @@ def quality_rating(text: Column, lang: Column, references: dict[str | None, np.n
             n_words = np.diff(words.first)
             repeated = _repeated_words(words, hashes, n)
             failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
-            apart = np.full((2, n), np.nan)
-            if references:
-                own = np.array([references.get(x, references[None]) for x in names[low:high]])
-                apart[0] = js_distance(_shares(classes), own[:, :n_classes])
-                apart[1] = js_distance(_shares(common), own[:, n_classes:])
+            own = expected[low:high]
+            apart = np.stack([js_distance(_shares(classes), own[:, :n_classes]), js_distance(_shares(common), own[:, n_classes:])])
             enough = _long_enough(classes, common, limits)
             apart[~enough] = np.nan
             far = np.where(enough[1], apart.mean(axis=0) > limits.distance, apart[0] > limits.class_distance)
@@ -257,16 +250,26 @@ def quality_rating(text: Column, lang: Column, references: dict[str | None, np.n
         ]
         return pa.StructArray.from_arrays(columns, names_out)
 
-    return F.arrow_udf(rate, f"struct<{RATING.replace(' ', ':').replace(',:', ',')}>")(text.cast("binary"), lang.cast("string"))
+    return F.arrow_udf(rate, f"struct<{RATING.replace(' ', ':').replace(',:', ',')}>")(text.cast("binary"), reference)
+
+
+def _with_references(docs: DataFrame, limits: Limits) -> tuple[DataFrame, DataFrame]:
+    """`docs` joined to the references of their languages, and the references."""
+    references = language_references(docs, limits)
+    lang = F.coalesce(docs["lang"].cast("string"), F.lit(""))
+    return docs.join(references, lang == references["lang"], "left"), references
 
 
 def rate_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """`doc_id` and the rating of every document; other columns of `docs` are not looked at."""
-    rating = quality_rating(F.col("text"), F.col("lang"), language_references(docs, limits), limits)
-    return docs.select("doc_id", rating.alias("rating")).select("doc_id", "rating.*")
+    docs = docs.select("doc_id", "text", "lang")
+    both, references = _with_references(docs, limits)
+    rating = quality_rating(docs["text"], references["reference"], limits)
+    return both.select("doc_id", rating.alias("rating")).select("doc_id", "rating.*")
 
 
 def keep_good_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The rows of `docs`, with all their columns, that the rules keep."""
-    rating = quality_rating(F.col("text"), F.col("lang"), language_references(docs, limits), limits)
-    return docs.where(rating["kept"])
+    both, references = _with_references(docs, limits)
+    rating = quality_rating(docs["text"], references["reference"], limits)
+    return both.where(rating["kept"]).drop(references["lang"], references["reference"])

@@ -50,6 +50,16 @@ def test_symbol_noise_of_few_words_is_dropped(spark):
     assert sorted(r.doc_id for r in rules.keep_good_documents(table).collect()) == list(range(45))
 
 
+def test_every_language_is_compared_with_itself(spark):
+    pick = random.Random(9)
+    english = [(" ".join(pick.choices(PROSE, k=120)) + ".", "en") for _ in range(900)]
+    invented = ["".join(pick.choices("abdegiklmnoprstuvz", k=6)) for _ in range(400)]
+    others = [(" ".join(pick.choices(invented, k=120)) + ".", f"x{i:03}") for i in range(300)]
+    table = spark.createDataFrame([(i, *row, "r") for i, row in enumerate(english + others)], "doc_id long, text string, lang string, reference string")
+    kept = rules.keep_good_documents(table)
+    assert kept.columns == table.columns and kept.count() == 1200
+
+
 def test_distance_runs_from_equal_to_disjoint():
     p, q = np.array([[0.5, 0.5, 0], [1, 0, 0]]), np.array([[0.5, 0.5, 0], [0, 0.5, 0.5]])
     assert np.allclose(rules.js_distance(p, q), [0, 1])
