@@ -19,11 +19,21 @@ from pyspark.sql import functions as F
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "secret")
 
-# Words that announce a secret or an account, when "=" or ":" and a value follow.
-CUES = (
-    "token", "password", "passwd", "secret", "api_key", "apikey", "access_key", "private_key",
-    "account", "iban", "passport", "ssn",
-)
+# Words that announce a secret, when "=" or ":" and a value follow.
+CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "access_key", "private_key")
+# Words that announce an account or identity number, and how many letters and digits it has.
+ACCOUNT_CUES = {"account": (6, 30), "iban": (15, 34), "passport": (6, 9), "ssn": (9, 9)}
+# Letters and digits of an IBAN by country.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (line.split(":") for line in (
+        "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK",
+        "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL",
+        "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM",
+        "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU",
+    ))
+    for country in countries.split()
+}
 SCHEMES = ("http://", "https://", "ftp://", "ssh://", "postgresql://", "mysql://")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,6 +43,12 @@ _DIGITS = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]++")
 _LOGIN = re.compile(r"[^\s/@:\"'<>]++(?::[^\s/@\"'<>]*+)?@[^\s/@\"'<>]++[^\s\"'<>]*+")
 _VALUE = re.compile(r"\w*+[\"']?\s{0,3}[=:]\s{0,3}[\"']?([A-Za-z0-9_+/=.~-]{8,}+)")
+_LABEL = re.compile(
+    r"\w*+[\"')]?\s{0,3}+(?:(?:(?:number|no|nr|num|id|code|is)\b\.?|#)\s{0,3}+){0,3}+[\"')]?\s{0,3}+[=:]?\s{0,3}+[\"']?", re.IGNORECASE
+)
+_GROUPS = re.compile(r"[A-Za-z]{0,3}+ ?[0-9][A-Za-z0-9]*+(?:[ \xa0-][0-9][A-Za-z0-9]*+){0,33}+")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ \xa0-]?[A-Za-z0-9]){11,30}")
+_INSIDE = re.compile(r"[\w+/=~@]|[.,-]\w")  # what follows if a number is only part of a longer value
 
 
 @cache
@@ -42,9 +58,9 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(mark, ("digit" if mark.isdigit() else mark, 1))
     for word in SCHEMES:
         found.add_word(word, ("scheme", len(word)))
-    for word in CUES:
+    for word in (*CUES, *ACCOUNT_CUES):
         for form in {word, word.upper(), word.capitalize()}:
-            found.add_word(form, ("cue", len(word)))
+            found.add_word(form, (word if word in ACCOUNT_CUES else "cue", len(word)))
     found.make_automaton()
     return found
 
@@ -69,6 +85,37 @@ def _octets(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
     return found
 
 
+def _iban_end(text: str, start: int) -> int:
+    """Where the IBAN at `start` ends, or 0 if there is none of the right length and check digits."""
+    found = _IBAN.match(text, start)
+    length = IBAN_LENGTHS.get(found[0][:2].upper()) if found else None
+    if not length:
+        return 0
+    places = [i for i, c in enumerate(found[0]) if c.isalnum()][:length]
+    number = "".join(found[0][i] for i in places)
+    rest = int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97
+    end = start + places[-1] + 1
+    return end if len(number) == length and rest == 1 and not _INSIDE.match(text, end) else 0
+
+
+def _account_end(text: str, start: int, cue: str) -> int:
+    """Where the account or identity number at `start` ends, or 0 if there is no valid one.
+
+    It takes as many groups, split by single spaces or hyphens, as its length allows.
+    """
+    end = _iban_end(text, start)
+    groups = _GROUPS.match(text, start) if not end and cue != "iban" else None
+    if not groups:
+        return end
+    least, most = ACCOUNT_CUES[cue]
+    for stop in [groups.end(), *(start + m.start() for m in reversed([*re.finditer(r"[ \xa0-]", groups[0])]))]:
+        number = re.sub(r"[ \xa0-]", "", text[start:stop])
+        if least <= len(number) <= most and sum(map(str.isdigit, number)) >= 4 and not _INSIDE.match(text, stop):
+            if cue != "ssn" or re.fullmatch(r"(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)[0-9]{4}", number):
+                return stop
+    return 0
+
+
 def find_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of each piece of personal data, in characters, ordered by start and kind."""
     spans: list[tuple[int, int, str]] = []
@@ -104,6 +151,14 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
             if login:
                 spans.append((at, login.end(), "login"))
         elif at >= value_end:
+            if anchor in ACCOUNT_CUES:
+                start = _LABEL.match(text, last + 1).end()
+                end = _account_end(text, start, anchor)
+                if end:
+                    value_end = end
+                    spans.append((start, end, "secret"))
+                    continue
+            # An account name, or a number with a slip in it, is still masked if it is one long value.
             value = _VALUE.match(text, last + 1)
             if value and any(map(str.isdigit, value[1])):
                 value_end = value.end(1)
@@ -125,8 +180,8 @@ def personal_data(text: Column) -> Column:
     """The personal data in a text, as an array of (start, end, kind); positions count characters.
 
     `email`, `ip`, `card` and `phone` are found wherever their form is right. `login` is an address
-    with a user name in it, and `secret` a value after a word such as `token`. Spans may overlap. A
-    null text has none.
+    with a user name in it, and `secret` a value after a word such as `token`, or an account or identity
+    number after one such as `IBAN` or `passport no.`. Spans may overlap. A null text has none.
     """
 
     def found(texts: pa.Array) -> pa.Array:

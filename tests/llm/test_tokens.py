@@ -53,6 +53,26 @@ def test_personal_data_is_masked_and_the_rest_left_alone(spark):
     assert spans[1][0] == "ann@mail.example" and spans[2] == spans[3] == []
 
 
+@pytest.mark.parametrize(("text", "number"), [
+    # Made-up numbers, and the usual specimens of IBANs.
+    ("IBAN: DE89 3704 0044 0532 0130 00 and 12 more", "DE89 3704 0044 0532 0130 00"),
+    ("Iban GB29-NWBK-6016-1331-9268-19.", "GB29-NWBK-6016-1331-9268-19"),
+    ("my account (IBAN): NO93 8601 1117 947, thanks", "NO93 8601 1117 947"),
+    ("IBAN: DE88 3704 0044 0532 0130 00", None),
+    ("account number: 12345678.", "12345678"),
+    ("Account no. 12-3456 7890 is closed", "12-3456 7890"),
+    ("passport no. C01X00T47 2030", "C01X00T47"),
+    ("SSN: 123 45 6789", "123 45 6789"),
+    ("SSN: 000 45 6789", None),
+    ("account=ann_miller_77", "ann_miller_77"),
+    ("account: 123456_abcdef", "123456_abcdef"),
+    ("on account of 3 visits in 2024", None),
+])
+def test_account_numbers_are_found_whole(text, number):
+    found = [text[start:end] for start, end, kind in personal_data.find_spans(text) if kind == "secret"]
+    assert found == ([] if number is None else [number])
+
+
 @pytest.fixture(scope="module")
 def tokenizer() -> str:
     return bpe.read_tokenizer()
