@@ -11,25 +11,30 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from drivelens.llm.text import row_slices, span_hashes
+from drivelens.llm.text import equal_spans, row_slices, span_hashes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LEAF_CHARS = 2048
 
 # How the tokenizer cuts a text before it merges bytes.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_MAX_WORDS = 400_000
+
+# Bytes that each of an encoder's two word lists may take, and those of an entry beside its content.
+_CACHE_BYTES = 32 << 20
+_ENTRY_BYTES = 200
+_OUTPUT_BYTES = 4 << 20
 
 # ASCII bytes that are white space to some Unicode definition, and the first two bytes of all other
 # white space (some punctuation shares them, which only makes for longer stretches).
@@ -61,18 +66,22 @@ def _byte_letters() -> str:
 
 
 class Encoder:
-    """A tokenizer with the words it has met; token ids are little-endian unsigned 32-bit integers."""
+    """A tokenizer with the words it has met; token ids are little-endian unsigned 32-bit integers.
+
+    With `plain`, the names of special tokens are ordinary text wherever they occur.
+    """
 
-    def __init__(self, content: str, leaf_chars: int = LEAF_CHARS):
+    def __init__(self, content: str, leaf_chars: int = LEAF_CHARS, plain: bool = False):
         self.library = Tokenizer.from_str(content)
         self.library.no_truncation()
         self.library.no_padding()
         self.model = self.library.model
         self.leaf_chars = leaf_chars
         self.letters = _byte_letters()
-        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
-        self.words = _Words(self)
-        self.pieces: dict[str, bytes] = {}
+        self.library.encode_special_tokens = plain
+        self.special = [] if plain else [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
+        self.words = Known(lambda word: self.encode_word(word.decode()))
+        self.pieces = Known(lambda piece: np.array(self._merge(piece.encode()), "<u4").tobytes())
         byte = {letter: b for b, letter in enumerate(self.letters)}
         names = {i: name for name, i in self.library.get_vocab().items()}
         added = {i: t.content.encode() for i, t in self.library.get_added_tokens_decoder().items()}
@@ -85,9 +94,9 @@ class Encoder:
         Every distinct stretch between two words' spaces is encoded once for a slice of texts.
         """
         for _, _, data, offsets in row_slices(texts):
-            start = _safe_cuts(data, offsets)
+            start = safe_cuts(data, offsets)
             end = np.append(start[1:], len(data))[: len(start)]
-            _, index, inverse = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+            index, inverse = distinct_spans(data, start, end)
             raw = data.tobytes()
             known = [self.words[raw[a:b]] for a, b in zip(start[index].tolist(), end[index].tolist(), strict=True)]
             lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
@@ -108,15 +117,10 @@ class Encoder:
         """The token ids of a stretch of text that no token crosses at either end."""
         out = []
         for piece in [word] if word.lstrip(" ").isalpha() and word[:2] != "  " else _PIECES.findall(word):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                if len(piece) > self.leaf_chars:
-                    out.append(np.array(self.encode_unsplit(piece), "<u4").tobytes())
-                    continue
-                if len(self.pieces) >= _MAX_WORDS:
-                    self.pieces.clear()
-                ids = self.pieces[piece] = np.array(self._merge(piece.encode()), "<u4").tobytes()
-            out.append(ids)
+            if len(piece) > self.leaf_chars:
+                out.append(np.array(self.encode_unsplit(piece), "<u4").tobytes())
+            else:
+                out.append(self.pieces[piece])
         return b"".join(out)
 
     def _merge(self, content: bytes) -> list[int]:
@@ -146,25 +150,36 @@ class Encoder:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-class _Words(dict):
-    """The token ids of stretches of text, encoded when first asked for."""
+class Known(dict):
+    """Results of a function for short texts, worked out when first asked for; forgotten when they take too much memory."""
 
-    def __init__(self, encoder: Encoder):
+    def __init__(self, result: Callable[[Any], bytes]):
         super().__init__()
-        self.encoder = encoder
+        self.result = result
+        self.taken = 0
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.encoder.encode_word(word.decode())
+    def __missing__(self, word: Any) -> bytes:
+        found = self.result(word)
         if len(word) <= 64:
-            if len(self) >= _MAX_WORDS:
+            self.taken += len(word) + len(found) + _ENTRY_BYTES
+            if self.taken > _CACHE_BYTES:
                 self.clear()
-            self[word] = ids
-        return ids
+                self.taken = 0
+            self[word] = found
+        return found
+
 
+def distinct_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One span of each content, and for every span the place of its content among those."""
+    _, index, inverse = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+    apart = np.flatnonzero(~equal_spans(data, start, end, index[inverse]))  # other content, yet the same hash
+    inverse[apart] = len(index) + np.arange(len(apart))
+    return np.append(index, apart), inverse
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+
+def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts begin, and each single space between two characters that are no white space."""
-    blank = np.append(_SPACE[data], False)
+    blank = np.append(_SPACE[data], True)
     for first, second in _WIDE_SPACE:
         at = np.flatnonzero((data[:-1] == first) & (data[1:] == second))
         for i in range(2 if first == 0xC2 else 3):
@@ -177,29 +192,33 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 @cache
-def encoder(content: str) -> Encoder:
+def encoder(content: str, plain: bool = False) -> Encoder:
     """The encoder of this process for a tokenizer."""
-    return Encoder(content)
-
+    return Encoder(content, plain=plain)
 
-def decode(ids: Column, tokenizer: str) -> Column:
-    """The text of token ids; null ids give an empty text."""
-
-    def decoded(cells: pa.Array) -> pa.Array:
-        own = encoder(tokenizer)
-        return pa.array([own.decode(cell.as_py() or b"") for cell in cells], pa.string())
-
-    return F.arrow_udf(decoded, "string")(ids)
 
+def encode_documents(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
+    """`doc_id`, `n_tokens` and `token_ids` of every row; other columns are ignored.
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """`doc_id`, `n_tokens` and `token_ids` of every document; other columns are ignored."""
+    With `decoded`, also `decoded_text`, the text that the ids stand for. Null and empty texts have no
+    tokens and decode to an empty text. Repeated rows and rows that share an id are encoded each.
+    """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(tokenizer)
         for batch in batches:
-            ids = list(encoder(tokenizer).encode(batch.column("text")))
-            n_tokens = [len(x) // 4 for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_tokens, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "token_ids"])
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids binary"
+            at, ids, size = 0, [], 0
+            for tokens in chain(own.encode(batch.column("text")), [None]):
+                if tokens is None or size > _OUTPUT_BYTES:
+                    columns = [batch.column("doc_id").slice(at, len(ids)), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
+                    if decoded:
+                        columns.append(pa.array(map(own.decode, ids), pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                    at, ids, size = at + len(ids), [], 0
+                if tokens is not None:
+                    ids.append(tokens)
+                    size += len(tokens)
+
+    names = ["doc_id", "n_tokens", "token_ids", "decoded_text"][: 3 + decoded]
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids binary{', decoded_text string' * decoded}"
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(encoded, schema)

@@ -13,11 +13,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SPACES = b" \t\n\v\f\r"
 _IS_SPACE = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(SPACES, np.uint8))
 _BASE = 0x9E3779B97F4A7C15 - 2  # odd, and one more than an odd multiple of two
 _SLICE_BYTES = 1 << 20
+_LONG_SPAN = 128
 
 
 @dataclass
@@ -61,10 +63,13 @@ def row_slices(column: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[tupl
         low = high
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Locate the words of texts laid end to end; a word never crosses from one text to the next."""
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _IS_SPACE) -> Words:
+    """Locate the words of texts laid end to end; a word never crosses from one text to the next.
+
+    `between` says of each byte value whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~between[data]
     borders = np.zeros(len(data) + 1, bool)
     borders[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | borders))
@@ -104,9 +109,21 @@ def mix(x: np.ndarray) -> np.ndarray:
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span; equal contents hash equally wherever they stand.
 
-    Spans must be in order of their start. They are hashed slice by slice, so memory stays bounded;
-    a span longer than a slice is hashed in pieces.
+    Spans must be in order of their start. Short ones are hashed together, slice by slice, so memory
+    stays bounded. Sums of powers modulo 2**64 coincide for some regular texts of 1,000 letters and
+    more, so longer spans have their XXH64.
     """
+    out = np.zeros(len(start), np.uint64)
+    long = end - start >= _LONG_SPAN
+    for i in np.flatnonzero(long).tolist():
+        out[i] = xxhash.xxh64_intdigest(data[start[i] : end[i]])
+    if long.any():
+        out[~long] = _short_hashes(data, start[~long], end[~long])
+        return out
+    return _short_hashes(data, start, end)
+
+
+def _short_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     power, inverse = _powers()
     values = _random(256, 1)
     out = np.zeros(len(start), np.uint64)
@@ -114,10 +131,6 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     while done < len(start):
         low = int(start[done])
         stop = done + int(np.searchsorted(end[done:], low + _SLICE_BYTES, "right"))
-        if stop == done:
-            out[done] = _long_hash(data[low : int(end[done])])
-            done += 1
-            continue
         part = data[low : int(end[stop - 1])]
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(values[part] * power[: len(part)], out=sums[1:])
@@ -127,10 +140,26 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return out
 
 
-def _long_hash(data: np.ndarray) -> np.uint64:
-    edges = np.arange(0, len(data), _SLICE_BYTES)
-    parts = span_hashes(data, edges, np.minimum(edges + _SLICE_BYTES, len(data)))
-    return mix((parts * _random(len(parts), 2)).sum(keepdims=True))[0]
+def equal_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each byte span has the same content as the span whose index `other` gives for it."""
+    length = end - start
+    same = length == length[other]
+    long = same & (length >= _LONG_SPAN) & (other != np.arange(len(start)))
+    for i in np.flatnonzero(long).tolist():
+        same[i] = np.array_equal(data[start[i] : end[i]], data[start[other[i]] : end[other[i]]])
+    short = np.flatnonzero(same & (length < _LONG_SPAN))
+    for low in range(0, len(short), _SLICE_BYTES // 8):
+        own = short[low : low + _SLICE_BYTES // 8]
+        row, at = ragged(length[own])
+        differ = data[start[own][row] + at] != data[start[other[own]][row] + at]
+        same[own[row[differ]]] = False
+    return same
+
+
+def ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of the given sizes laid end to end: each entry's group, and its place in the group."""
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    return group, np.arange(len(group)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
