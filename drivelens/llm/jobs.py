@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelens.llm import (
+    alignment,
     bpe,
     decontamination,
     personal_data,
@@ -97,10 +98,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of its token ids and of the text they decode to."""
     tokenizer = bpe.read_tokenizer(tokenizer_file)
-    encoded = bpe.encode_documents(_documents(spark, data_dir), tokenizer)
-    ids = F.sha2("token_ids", 256).alias("ids_sha256")
-    text = F.sha2(bpe.decode(F.col("token_ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256")
-    return encoded.select("doc_id", "n_tokens", ids, text)
+    encoded = bpe.encode_documents(_documents(spark, data_dir), tokenizer, decoded=True)
+    text = F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), text)
 
 
 def write_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -109,3 +109,9 @@ def write_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     token_files.write_token_files(_documents(spark, data_dir), path, bpe.read_tokenizer(tokenizer_file))
     read = token_files.read_token_files(spark, path)
     return read.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """Per document: how the tokens of two tokenizers group, and how usual the links between them are."""
+    models = bpe.read_tokenizer(tokenizer_file), alignment.read_piece_model(piece_file)
+    return alignment.rate_links(alignment.align_documents(_documents(spark, data_dir), *models))
