@@ -14,6 +14,7 @@ from drivelens.llm import (
     alignment,
     bpe,
     decontamination,
+    lexical_search,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -115,3 +116,8 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     """Per document: how the tokens of two tokenizers group, and how usual the links between them are."""
     models = bpe.read_tokenizer(tokenizer_file), alignment.read_piece_model(piece_file)
     return alignment.rate_links(alignment.align_documents(_documents(spark, data_dir), *models))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its words best."""
+    return lexical_search.rank_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
