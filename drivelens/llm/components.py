@@ -1,7 +1,8 @@
-"""Connected components of a large graph, as Spark jobs."""
+"""Connected components: of a large graph as Spark jobs, and of the rows of one task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return turned.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before, turned = state, saved(_small_star(_large_star(turned)), "edges")
+
+
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give linked rows the same label, the smallest row of each component."""
+    while True:
+        x, y = label[a], label[b]
+        apart = x != y
+        if not apart.any():
+            return
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label != label[label]).any():
+            label[:] = label[label]

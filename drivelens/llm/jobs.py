@@ -15,6 +15,7 @@ from drivelens.llm import (
     bpe,
     decontamination,
     lexical_search,
+    lsh_forest,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -121,3 +122,8 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_file: str | N
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each benchmark item, the 50 documents that match its words best."""
     return lexical_search.rank_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its word pairs, the smallest id among the documents that share most of them, and whether to keep it."""
+    return lsh_forest.group_similar_documents(_documents(spark, data_dir))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivelens.llm.components import connected_components
+from drivelens.llm.components import connected_components, join_labels
 from drivelens.llm.tables import saved
 from drivelens.llm.text import ascii_lower, row_slices
 
@@ -71,19 +71,6 @@ def _block_keys(value: Column, max_bits: int) -> Column:
     return F.array(*[F.struct(F.lit(i).alias("pair"), value.bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)])
 
 
-def _join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give linked rows the same label, the smallest row of each component."""
-    while True:
-        x, y = label[a], label[b]
-        apart = x != y
-        if not apart.any():
-            return
-        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
-        while (label != label[label]).any():
-            label[:] = label[label]
-
-
 def _links(group: np.ndarray, value: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the close fingerprints of each group; at most one for each row."""
     label = np.arange(len(value))
@@ -93,7 +80,7 @@ def _links(group: np.ndarray, value: np.ndarray, max_bits: int) -> tuple[np.ndar
         rows = rows[rows + step < len(value)]
         rows = rows[group[rows] == group[rows + step]]
         close = rows[np.bitwise_count(value[rows] ^ value[rows + step]) <= max_bits]
-        _join_labels(label, close, close + step)
+        join_labels(label, close, close + step)
         step += 1
     linked = np.flatnonzero(label != np.arange(len(label)))
     return value[linked], value[label[linked]]
