@@ -11,13 +11,44 @@ from drivelens.schema import BEHAVIOR_FLAGS
 
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# Decimals beyond the twentieth only matter by not being zero, so a single 1 can stand for them.
+_LONG_TAIL = r"^([^.]*\.[0-9]{20})0*[1-9][0-9]*$"
+
 
 def coordinate(column: str, limit: int) -> Column:
     """A coordinate as an exact decimal; NULL if it is zero, beyond ``limit``, or no plain number."""
-    value = F.when(F.col(column).rlike(_PLAIN_NUMBER), F.col(column)).try_cast("decimal(30,24)")
+    plain = F.when(F.col(column).rlike(_PLAIN_NUMBER), F.regexp_replace(column, _LONG_TAIL, "$11"))
+    value = plain.try_cast("decimal(30,24)")
     return F.when((value != 0) & value.between(-limit, limit), value)
 
 
+def _tally() -> list[Column]:
+    return [F.count(F.lit(1)).alias("records"), F.count_if("danger").alias("dangerous_records")]
+
+
+def placed_records(df: DataFrame) -> DataFrame:
+    """The records with a GPS fix: driver_id, the map cell, and whether any behaviour flag is set."""
+    danger = reduce(Column.__or__, [F.coalesce(F.col(c) == "1", F.lit(False)) for c in BEHAVIOR_FLAGS]).alias("danger")
+    lat, lon = coordinate("latitude", 90), coordinate("longitude", 180)
+    cells = [F.floor(value * 100).cast("int").alias(name) for value, name in ((lat, "cell_lat"), (lon, "cell_lon"))]
+    return df.where(lat.isNotNull() & lon.isNotNull()).select("driver_id", *cells, danger)
+
+
+def place_adjusted_risk(df: DataFrame) -> DataFrame:
+    """Each driver's dangerous records against what all drivers show in the same map cells.
+
+    A record is expected to be dangerous as often as the records of its cell are. ``risk_ratio`` is above
+    1 for a driver who is more dangerous than others in the same places, and NULL if none of the cells
+    has any danger. Records are counted per driver and cell first, so the join meets no single records.
+    """
+    own = placed_records(df).groupBy("driver_id", "cell_lat", "cell_lon").agg(*_tally())
+    cells = own.groupBy("cell_lat", "cell_lon").agg((F.sum("dangerous_records") / F.sum("records")).alias("share"))
+    totals = own.join(cells, ["cell_lat", "cell_lon"]).groupBy("driver_id").agg(
+        F.sum("records").alias("records"), F.sum("dangerous_records").alias("dangerous_records"), F.sum(F.col("records") * F.col("share")).alias("expected_records")
+    )
+    return totals.withColumn("risk_ratio", F.try_divide(F.col("dangerous_records").cast("double"), F.col("expected_records")))
+
+
 def danger_hotspots(df: DataFrame) -> DataFrame:
     """Map cells of 0.01 by 0.01 degrees with a larger share of dangerous records than the fleet.
 
@@ -25,15 +56,9 @@ def danger_hotspots(df: DataFrame) -> DataFrame:
     ``risk_ratio`` is the cell's dangerous share divided by that of all records. Shares are compared
     as whole numbers, so a cell exactly at the fleet's share is never listed.
     """
-    dangerous = reduce(Column.__or__, [F.coalesce(F.col(c) == "1", F.lit(False)) for c in BEHAVIOR_FLAGS])
-    fixes = df.select(
-        coordinate("latitude", 90).alias("lat"), coordinate("longitude", 180).alias("lon"), "driver_id", dangerous.alias("danger")
-    ).where("lat IS NOT NULL AND lon IS NOT NULL")
-    tally = [F.count(F.lit(1)).alias("records"), F.count_if("danger").alias("dangerous_records")]
-    fleet = fixes.agg(*tally).select(F.struct("records", "dangerous_records")).scalar()
-    cells = fixes.groupBy(
-        F.floor(F.col("lat") * 100).cast("int").alias("cell_lat"), F.floor(F.col("lon") * 100).cast("int").alias("cell_lon")
-    ).agg(*tally, F.count_distinct("driver_id").alias("drivers"))
+    fixes = placed_records(df)
+    fleet = fixes.agg(*_tally()).select(F.struct("records", "dangerous_records")).scalar()
+    cells = fixes.groupBy("cell_lat", "cell_lon").agg(*_tally(), F.count_distinct("driver_id").alias("drivers"))
 
     def exact(count: Column) -> Column:
         return count.cast("decimal(19,0)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelens.operators import behavior, episodes, hotspots, profiles
+from drivelens.operators import behavior, episodes, forecast, hotspots, profiles, trips
 from drivelens.schema import BEHAVIOR_FLAGS
 from drivelens.sources.tables import read_records
 
@@ -224,3 +224,72 @@ FROM cells, fleet WHERE dangerous_records * n > records * d"""
 def danger_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells where dangerous driving is more frequent than in the whole fleet."""
     return hotspots.danger_hotspots(read_records(spark, data_dir))
+
+
+_DANGER = f"({' OR '.join(f"COALESCE({c} = '1', false)" for c in BEHAVIOR_FLAGS)})"
+
+DRIVER_PLACE_ADJUSTED_RISK_SQL = f"""
+WITH fixes AS (
+  SELECT floor(CAST(latitude AS DECIMAL(30,24)) * 100) AS a, floor(CAST(longitude AS DECIMAL(30,24)) * 100) AS b,
+         driver_id, CAST({_DANGER} AS INT) AS danger
+  FROM telemetry WHERE {_FIX.format("latitude", 90)} AND {_FIX.format("longitude", 180)}),
+placed AS (SELECT driver_id, danger, AVG(danger) OVER (PARTITION BY a, b) AS share FROM fixes)
+SELECT driver_id, COUNT(*) AS records, CAST(SUM(danger) AS BIGINT) AS dangerous_records, SUM(share) AS expected_records,
+       CASE WHEN SUM(share) > 0 THEN SUM(danger) / SUM(share) END AS risk_ratio
+FROM placed GROUP BY driver_id"""
+
+# Every record with its trip, as the CTE ``placed``; ``lat`` and ``lon`` are NULL without a GPS fix.
+_TRIPS_CTE = f"""
+WITH r AS (
+  SELECT *, CASE WHEN {_FIX.format("latitude", 90)} AND {_FIX.format("longitude", 180)} THEN CAST(latitude AS DOUBLE) END AS lat,
+         CASE WHEN {_FIX.format("latitude", 90)} AND {_FIX.format("longitude", 180)} THEN CAST(longitude AS DOUBLE) END AS lon,
+         LAG(event_time) OVER (PARTITION BY driver_id ORDER BY event_time) AS before
+  FROM telemetry WHERE driver_id IS NOT NULL AND event_time IS NOT NULL),
+placed AS (
+  SELECT *, MAX(CASE WHEN before IS NULL OR event_time - before > INTERVAL 30 MINUTE THEN event_time END)
+              OVER (PARTITION BY driver_id ORDER BY event_time) AS trip_start
+  FROM r)"""
+
+DRIVER_TRIPS_SQL = f"""{_TRIPS_CTE},
+legs AS (
+  SELECT driver_id, trip_start, radians(lat) AS a, radians(LAG(lat) OVER w) AS b, radians(lon - LAG(lon) OVER w) AS d
+  FROM placed WHERE lat IS NOT NULL WINDOW w AS (PARTITION BY driver_id, trip_start ORDER BY event_time, lat, lon)),
+km AS (SELECT driver_id, trip_start,
+              SUM(2 * 6371 * asin(sqrt(least(1, sin((a - b) / 2) ** 2 + cos(a) * cos(b) * sin(d / 2) ** 2)))) AS km
+       FROM legs WHERE b IS NOT NULL GROUP BY 1, 2)
+SELECT p.driver_id, p.trip_start, MAX(event_time) AS trip_end, COUNT(*) AS records,
+       CAST({_SET_FLAGS} AS BIGINT) AS behavior_count, COALESCE(ANY_VALUE(km.km), 0) AS distance_km
+FROM placed p LEFT JOIN km ON p.driver_id = km.driver_id AND p.trip_start = km.trip_start GROUP BY 1, 2"""
+
+_BITS = [f"CASE WHEN BOOL_OR({flag} = '1') THEN {1 << i} ELSE 0 END" for i, flag in enumerate(BEHAVIOR_FLAGS)]
+_NAMES = ", ".join(f"CASE WHEN part & {1 << i} <> 0 THEN '{flag}' END" for i, flag in enumerate(BEHAVIOR_FLAGS))
+_CHANCE = " * ".join(
+    f"(CASE WHEN part & {1 << i} = 0 THEN 1 ELSE (SELECT COUNT(*) FROM t WHERE shown & {1 << i} <> 0) / (SELECT COUNT(*) FROM t) END)"
+    for i in range(len(BEHAVIOR_FLAGS))
+)
+
+DANGER_SCENARIOS_SQL = f"""{_TRIPS_CTE},
+t AS (SELECT driver_id, trip_start, {" + ".join(_BITS)} AS shown FROM placed GROUP BY 1, 2),
+c AS (SELECT part, COUNT(*) AS trips, COUNT(DISTINCT driver_id) AS drivers
+      FROM t, range(1, 128) AS parts(part) WHERE shown & part = part AND bit_count(part) > 1 GROUP BY part)
+SELECT concat_ws(',', {_NAMES}) AS behaviors, trips, drivers, trips / (SELECT COUNT(*) FROM t) / ({_CHANCE}) AS lift FROM c"""
+
+
+def driver_place_adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers compared fairly: dangerous records against what the fleet shows in the same places."""
+    return hotspots.place_adjusted_risk(read_records(spark, data_dir))
+
+
+def driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's trips, with distance driven and dangerous behaviours."""
+    return trips.driver_trips(read_records(spark, data_dir))
+
+
+def danger_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviours that occur together on a trip more or less often than by chance."""
+    return trips.danger_scenarios(read_records(spark, data_dir))
+
+
+def overspeed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's chance to overspeed on the latest day, learned from the days before."""
+    return forecast.overspeed_forecast(read_records(spark, data_dir))

@@ -82,6 +82,7 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)  # ids may hold line breaks
         .csv(path)
     )
     return raw.select(

@@ -61,6 +61,10 @@ def append_alerts(records: DataFrame, path: str, checkpoint: str, wait: bool = T
     return _run(writer.outputMode("append"), checkpoint, wait)
 
 
+# Watermarks start at 1970; days are moved on by this many while the stream runs, so that earlier ones count too.
+_DAYS_AHEAD = 1_000_000
+
+
 def live_daily_avg_speed(records: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Each driver's daily average speed, with days closing at the watermark.
 
@@ -68,9 +72,10 @@ def live_daily_avg_speed(records: DataFrame, delay: str = "1 hour") -> DataFrame
     batches minus ``delay``; a record whose UTC day ended at or before it
     is dropped as late, as are records without a time.
     """
-    timed = records.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    ahead = F.timestamp_micros(F.unix_micros("event_time") + _DAYS_AHEAD * 86_400_000_000)
+    timed = records.where(F.col("event_time").isNotNull()).withColumn("event_time", ahead).withWatermark("event_time", delay)
     daily = timed.groupBy("driver_id", F.window("event_time", "1 day")).agg(avg_speed())
-    return daily.select("driver_id", utc_day(F.col("window.start")).alias("day"), "avg_speed")
+    return daily.select("driver_id", F.date_sub(utc_day(F.col("window.start")), _DAYS_AHEAD).alias("day"), "avg_speed")
 
 
 _SPEED_SPAN = 2**32

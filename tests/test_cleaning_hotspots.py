@@ -23,7 +23,7 @@ def test_cleaning_twice_changes_only_copies(spark, odd_dir):
 
 
 def test_cells_round_down_exactly(spark):
-    places = [("0.29", "-0.01", "1"), ("0.290000", "-0.0100001", "1"), ("50", "8", None), ("0.0", "8", "1"), ("1e1", "8", "1"), ("91", "8", "1")]
+    places = [("0.00" + "9" * 27, "5", "1"), ("-0.01" + "0" * 28 + "1", "5", "1"), ("0.29", "-0.01", "1"), ("0.290000", "-0.0100001", "1"), ("50", "8", None), ("0.0", "8", "1"), ("1e1", "8", "1"), ("91", "8", "1")]
     rows = [("d", lat, lon, *[flag] * len(BEHAVIOR_FLAGS)) for lat, lon, flag in places]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("driver_id", "latitude", "longitude", *BEHAVIOR_FLAGS)))
-    assert sorted(rows_of_spark(danger_hotspots(df))) == [(29, -2, 1, 1, 1, 1.5), (29, -1, 1, 1, 1, 1.5)]
+    assert sorted(rows_of_spark(danger_hotspots(df))) == [(-2, 500, 1, 1, 1, 1.25), (0, 500, 1, 1, 1, 1.25), (29, -2, 1, 1, 1, 1.25), (29, -1, 1, 1, 1, 1.25)]

@@ -33,8 +33,8 @@ def test_report_has_label_header_and_empty_nulls(spark, small_dir, scratch_dir,
 
 
 def test_report_keeps_awkward_driver_ids(spark, scratch_dir):
-    # Made-up driver ids with commas, quotes and spaces for the round trip.
-    rows = [('a,b', 1), ('say "hi"', 2), ('pad ', None), ('', 3), (None, 4)]
+    # Made-up driver ids with commas, quotes, spaces and line breaks for the round trip.
+    rows = [('a,b', 1), ('two\nlines', 5), ('a\rb', 6), ('a\r\nb', 7), ('say "hi"', 2), ('pad ', None), ('', 3), (None, 4)]
     df = spark.createDataFrame(rows, "driver_id string, speed int").selectExpr(
         "driver_id", "speed", *[f"CAST(NULL AS STRING) AS {c}" for c in
                                 ["rapid_speedup", "rapid_slowdown", "neutral_slide", "overspeed", "fatigue",

@@ -52,6 +52,23 @@ def test_very_long_quoted_fields(spark):
     assert [(r.line_no, r.driver_id, r.site_name) for r in ingest.quoted_sites(lines).collect()] == [(1, "d1", site)]
 
 
+def test_line_of_a_million_fields(spark):
+    # A made-up damaged line.
+    lines = table(spark, [LINES[0] + "," * 1_000_000, LINES[1]])
+    assert [(r.line_no, r.driver_id, r.speed) for r in landing.parse_lines(lines).orderBy("line_no").collect()] == [(1, "d1", 125), (2, "d2", 40)]
+    assert {(r.line_no, r.problem) for r in landing.line_problems(lines).collect()} == {(1, "field_count"), (2, "field_count")}
+
+
+def test_first_days_before_1970_stay_in_the_daily_stream(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/a.csv", "w") as file:
+        file.write("d1,P,,,50,,,1969-12-30 08:00:00,,,,,,,,,,,\nd1,P,,,70,,,2025-03-01 08:00:00,,,,,,,,,,,\n")
+    out = f"{scratch_dir}/out"
+    jobs.write_changelog(jobs.live_daily_avg_speed(stream_records(spark, f"{scratch_dir}/in")), out, f"{scratch_dir}/chk", jobs.DAILY_KEYS)
+    found = jobs.current_view(spark, out, jobs.DAILY_KEYS, jobs.DAILY_VALUES).collect()
+    assert sorted((str(r.day), r.avg_speed) for r in found) == [("1969-12-30", 50.0), ("2025-03-01", 70.0)]
+
+
 def test_every_line_is_loaded_or_quarantined(spark, small_dir, scratch_dir):
     lines = spark.read.parquet(f"{small_dir}/landing_lines.parquet").select("file_name", "line_no", "line")
     ingest.load_clean_lines(lines, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine")
