@@ -26,14 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from drivelens.llm.bpe import Known, distinct_spans, encoder, safe_cuts
+from drivelens.llm.bpe import counts_by_end, distinct_spans, encoder, stretches
 from drivelens.llm.tables import saved
 from drivelens.llm.text import ragged, row_slices
 
 PIECE_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _ID_BITS = 32  # of a pair of token ids
+_JOINED_WORDS = 4096
 
 
 def read_piece_model(path: str | None = None) -> bytes:
@@ -43,7 +44,7 @@ def read_piece_model(path: str | None = None) -> bytes:
 
 
 class PieceEncoder:
-    """A SentencePiece model that adds a space before each text, with the words it has met."""
+    """A SentencePiece model that adds a space before each text and has no piece with a space behind a letter."""
 
     def __init__(self, model: bytes):
         self.library = SentencePieceProcessor(model_proto=model)
@@ -53,12 +54,42 @@ class PieceEncoder:
         self.token_bytes = [
             bytes([int(piece[3:5], 16)]) if self.library.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)
         ]
-        self.words = Known(self._encode_word)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        """The ids of a stretch of text that begins with a space; none if they don't spell the stretch."""
-        ids = self.library.encode(word[1:].decode())
-        return np.array(ids, "<u4").tobytes() if b"".join(map(self.token_bytes.__getitem__, ids)) == word else b""
+        self.n_bytes = np.array([len(content) for content in self.token_bytes])
+
+    def encode_words(self, words: list[bytes], free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of stretches of text that begin with a space, end to end, and how many each has.
+
+        A stretch that its ids don't spell byte by byte has none. Free stretches are encoded many at a time.
+        """
+        found, counts = [], []
+        for low in range(0, len(words), _JOINED_WORDS):
+            part = words[low : low + _JOINED_WORDS]
+            if free[low : low + _JOINED_WORDS].all() and (ids := self._spelled(b"".join(part))) is not None:
+                found.append(ids)
+                counts.append(counts_by_end(self.n_bytes[ids], part))
+                continue
+            # Some stretch stands alone, or is spelled otherwise.
+            for word, together in self._runs(part, free[low : low + _JOINED_WORDS]):
+                ids = self._spelled(b"".join(word)) if together else None
+                if ids is not None:
+                    found.append(ids)
+                    counts.append(counts_by_end(self.n_bytes[ids], word))
+                    continue
+                own = [self._spelled(one) for one in word]
+                found += [ids for ids in own if ids is not None]
+                counts.append(np.array([0 if ids is None else len(ids) for ids in own]))
+        return np.concatenate([np.zeros(0, np.int64), *found]), np.concatenate([np.zeros(0, np.int64), *counts])
+
+    @staticmethod
+    def _runs(words: list[bytes], free: np.ndarray) -> Iterator[tuple[list[bytes], bool]]:
+        """Short runs of stretches that are all free, or all not."""
+        edges = sorted({*range(0, len(words), 64), *(np.flatnonzero(np.diff(free)) + 1).tolist(), len(words)})
+        for low, high in pairwise(edges):
+            yield words[low:high], bool(free[low])
+
+    def _spelled(self, text: bytes) -> np.ndarray | None:
+        ids = self.library.encode(text[1:].decode())
+        return np.array(ids, np.int64) if b"".join(map(self.token_bytes.__getitem__, ids)) == text else None
 
 
 @cache
@@ -67,9 +98,8 @@ def piece_encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def _token_lists(ids: list[bytes]) -> pa.LargeListArray:
-    edges = np.cumsum([0, *map(len, ids)]) // 4
-    return pa.LargeListArray.from_arrays(edges, pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int64)))
+def _token_lists(ids: np.ndarray, counts: np.ndarray) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts)), pa.array(ids.astype(np.int64)))
 
 
 def token_ends(tokens: pa.LargeListArray, n_bytes: pa.Array) -> pa.Table:
@@ -115,73 +145,64 @@ def linked_pairs(text: np.ndarray, a_ids: np.ndarray, b_ids: np.ndarray, a_sizes
 
 def _listed(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> list[str]:
     """Each group as text: the ids of either side joined by commas, with a bar between the sides."""
-    a, b = a_ids.astype(str).tolist(), b_ids.astype(str).tolist()
+    a, b = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
     a_edges, b_edges = np.append(0, np.cumsum(a_sizes)).tolist(), np.append(0, np.cumsum(b_sizes)).tolist()
     return [f"{','.join(a[i:j])}|{','.join(b[k:m])}" for (i, j), (k, m) in zip(pairwise(a_edges), pairwise(b_edges), strict=True)]
 
 
 def _align_block(texts: pa.Array, tokenizer: str, model: bytes) -> tuple[dict[str, pa.Array], dict[str, np.ndarray]]:
-    """The documents' columns and the block's own tables of pairs and links, for `align_documents`."""
+    """The documents' columns and the block's own table of pairs, for `align_documents`."""
     left, right = encoder(tokenizer, plain=True), piece_encoder(model)
-    filled = pc.greater(pc.fill_null(pc.binary_length(texts), 0), 0).to_numpy(zero_copy_only=False)
     padded = pa.array([b" " + t if t else b"" for t in texts.to_pylist()], pa.large_binary())
     _, _, data, offsets = next(row_slices(padded, 1 << 62))
-    start = safe_cuts(data, offsets)
-    end = np.append(start[1:], len(data))[: len(start)]
+    start, end, free = stretches(data, offsets)
     index, word = distinct_spans(data, start, end)
     raw = data.tobytes()
     words = [raw[i:j] for i, j in zip(start[index].tolist(), end[index].tolist(), strict=True)]
-    b_ids = [right.words[w] for w in words]
-    spelled = np.array([len(ids) > 0 for ids in b_ids], bool)
+    b_ids, b_counts = right.encode_words(words, free[index])
+    spelled = b_counts > 0
 
     # Documents that the second side spells otherwise have no tokens.
     edges = np.searchsorted(start, offsets)
     wrong = np.append(0, np.cumsum(~spelled[word]))
-    whole = filled & (wrong[edges[1:]] == wrong[edges[:-1]])
+    whole = wrong[edges[1:]] == wrong[edges[:-1]]
     doc = np.repeat(np.arange(len(texts)), np.diff(edges))
     word, doc = word[whole[doc]], doc[whole[doc]]
 
-    a = _token_lists([left.words[w] if ok else b"" for w, ok in zip(words, spelled.tolist(), strict=True)])
-    b = _token_lists(b_ids)
-    a_ids, b_ids = a.flatten().to_numpy(), b.flatten().to_numpy()
-    lengths = [pa.array([len(x) for x in side.token_bytes], pa.int64()) for side in (left, right)]
-    text, a_place, b_place = shared_ends(a, b, *lengths)
+    a_ids, a_counts = left.encode_words(words, free[index])
+    a_ids, a_counts = a_ids[np.repeat(spelled, a_counts)].astype(np.int64), np.where(spelled, a_counts, 0)
+    a, b = _token_lists(a_ids, a_counts), _token_lists(b_ids, b_counts)
+    text, a_place, b_place = shared_ends(a, b, pa.array(left.n_bytes), pa.array(right.n_bytes))
     a_sizes, b_sizes = np.diff(a_place, prepend=-1), np.diff(b_place, prepend=-1)
     links = linked_pairs(text, a_ids, b_ids, a_sizes, b_sizes)
-    link_word, link_n = links["text"].to_numpy(), links["n_sum"].to_numpy()
     pair, link_pair = np.unique(links["pair"].to_numpy(), return_inverse=True)
 
-    n_words = len(words)
-    per_word = {
-        "n_a": np.diff(a.offsets.to_numpy()), "n_b": np.diff(b.offsets.to_numpy()), "n_groups": np.bincount(text, minlength=n_words),
-        "n_links": np.bincount(link_word, link_n, n_words).astype(np.int64),
-    }
-    edges = np.searchsorted(doc, np.arange(len(texts) + 1))
-    totals = {name: np.append(0, np.cumsum(n[word])) for name, n in per_word.items()}
-    columns = {name: pa.array(total[edges[1:]] - total[edges[:-1]], pa.int64()) for name, total in totals.items()}
+    # The links of each document: those of its words.
+    link_first = np.searchsorted(links["text"].to_numpy(), np.arange(len(words) + 1))
+    i, at = ragged(np.diff(link_first)[word])
+    at += link_first[word][i]
+    held = pa.table({"doc": doc[i], "pair": link_pair[at], "n": links["n_sum"].to_numpy()[at]})
+    held = held.group_by(["doc", "pair"], use_threads=False).aggregate([("n", "sum")]).sort_by([("doc", "ascending"), ("pair", "ascending")])
+    own, n = held["pair"].to_numpy(), held["n_sum"].to_numpy()
+    own_edges = np.searchsorted(held["doc"].to_numpy(), np.arange(len(texts) + 1))
 
+    edges = np.searchsorted(doc, np.arange(len(texts) + 1))
+    columns = {"n_links": _sums(n, own_edges)}
+    for name, counts in (("n_a", a_counts), ("n_b", b_counts), ("n_groups", np.bincount(text, minlength=len(words)))):
+        columns[name] = _sums(counts[word], edges)
     groups = _listed(a_ids, b_ids, a_sizes, b_sizes)
-    cuts = np.searchsorted(text, np.arange(n_words + 1)).tolist()
-    spoken = [";".join(groups[i:j]) for i, j in pairwise(cuts)]
-    digests = []
-    for i, j in pairwise(edges.tolist()):
-        digests.append(hashlib.sha256(";".join([spoken[w] for w in word[i:j].tolist()]).encode()).hexdigest() if j > i else "")
-    columns["groups_sha256"] = pa.array(digests, pa.string())
-
-    # Partial counts: a pair counts once for each document that has it in any of its words.
-    doc_word = np.unique(doc * n_words + word) if n_words else word
-    first, last = np.searchsorted(link_word, doc_word % max(n_words, 1)), np.searchsorted(link_word, doc_word % max(n_words, 1), "right")
-    i, at = ragged(last - first)
-    held = pa.table({"pair": link_pair[first[i] + at], "doc": doc_word[i] // max(n_words, 1)})
-    counted = held.group_by("pair", use_threads=False).aggregate([("doc", "count_distinct")])
-    n_docs = np.zeros(len(pair), np.int64)
-    n_docs[counted["pair"].to_numpy()] = counted["doc_count_distinct"].to_numpy()
-    columns["words"] = pa.LargeListArray.from_arrays(edges, pa.array(word, pa.int32())).cast(pa.list_(pa.int32()))
-    return columns, {"pair": pair, "n_docs": n_docs, "link_word": link_word, "link_pair": link_pair, "link_n": link_n}
-
+    spoken = [";".join(groups[i:j]) for i, j in pairwise(np.searchsorted(text, np.arange(len(words) + 1)).tolist())]
+    lists = (";".join(map(spoken.__getitem__, word[i:j].tolist())) for i, j in pairwise(edges.tolist()))
+    columns["groups_sha256"] = pa.array([hashlib.sha256(own.encode()).hexdigest() if own else "" for own in lists], pa.string())
+    for name, values in (("links", own), ("times", n)):
+        columns[name] = pa.ListArray.from_arrays(pa.array(own_edges, pa.int32()), pa.array(values, pa.int32()))
+    return columns, {"pair": pair, "n_docs": np.bincount(own, minlength=len(pair))}
 
 
-_BLOCK_TABLES = {"pair": pa.int64(), "n_docs": pa.int64(), "link_word": pa.int32(), "link_pair": pa.int32(), "link_n": pa.int64()}
+def _sums(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The sums of successive runs of values."""
+    total = np.append(0, np.cumsum(values))
+    return pa.array(total[edges[1:]] - total[edges[:-1]], pa.int64())
 
 
 def align_documents(docs: DataFrame, tokenizer: str, model: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -189,8 +210,8 @@ def align_documents(docs: DataFrame, tokenizer: str, model: bytes, block_bytes:
 
     `tokenizer` and `model` are the contents of the two tokenizer files. A document's row has `doc_id`,
     `block`, its numbers of tokens (`n_a`, `n_b`), groups and links, the digest of its groups, and its
-    `words` as places in the block's list. A block's own row has, instead, its distinct pairs of linked
-    ids, in how many documents each occurs, and the links of each word.
+    distinct links: their places in the block's list of pairs, and how many `times` each occurs. A block's
+    own row has, instead, that list, and in how many documents each pair occurs.
 
     Null and empty texts have no tokens, and neither have texts that the second side can't spell byte by
     byte. Repeated rows and rows that share an id are documents of their own; other columns are ignored.
@@ -198,8 +219,8 @@ def align_documents(docs: DataFrame, tokenizer: str, model: bytes, block_bytes:
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     counts = ["n_a", "n_b", "n_groups", "n_links"]
     schema = (
-        f"doc_id {doc_type}, block long, {', '.join(f'{name} long' for name in counts)}, groups_sha256 string, words array<int>, "
-        "pair array<long>, n_docs array<long>, link_word array<int>, link_pair array<int>, link_n array<long>"
+        f"doc_id {doc_type}, block long, {', '.join(f'{name} long' for name in counts)}, groups_sha256 string, "
+        "links array<int>, times array<int>, pair array<long>, n_docs array<long>"
     )
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +228,7 @@ def align_documents(docs: DataFrame, tokenizer: str, model: bytes, block_bytes:
         for batch in batches:
             doc_ids = batch.column("doc_id")
             kinds = {"doc_id": doc_ids.type, "block": pa.int64()} | dict.fromkeys(counts, pa.int64())
-            kinds |= {"groups_sha256": pa.string(), "words": pa.list_(pa.int32())} | {name: pa.list_(kind) for name, kind in _BLOCK_TABLES.items()}
+            kinds |= {"groups_sha256": pa.string(), "links": pa.list_(pa.int32()), "times": pa.list_(pa.int32()), "pair": pa.list_(pa.int64()), "n_docs": pa.list_(pa.int64())}
             for low, high, _, _ in row_slices(batch.column("text"), block_bytes):
                 n = high - low
                 columns, tables = _align_block(batch.column("text").slice(low, n), tokenizer, model)
@@ -249,28 +270,16 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     counts = count_pairs(aligned).select(pair, F.col("n_docs").alias("count"), "is_best")
     known = _block_pairs(aligned).select("block", "place", "pair").join(counts, "pair").select(F.col("block").alias("in_block"), "place", "count", "is_best")
     kept = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-    docs = aligned.select(*kept, "block", "words", "link_word", "link_pair", "link_n")
+    docs = aligned.where("pair IS NULL").select(*kept, "block", "links", "times")
 
     def rated(docs: pa.Table, known: pa.Table) -> pa.Table:
-        own = docs.filter(pc.is_valid(docs["link_word"]))
-        docs = docs.filter(pc.is_null(docs["link_word"]))
-        word, pair, n = (own[name].combine_chunks().flatten().to_numpy() for name in ("link_word", "link_pair", "link_n"))
-        words = docs["words"].combine_chunks()
-        used = words.flatten().to_numpy()
-        edges = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
-        place = known["place"].to_numpy()
-        columns = {}
+        out, links = docs.select(kept), docs["links"].combine_chunks()
+        place, at, n = known["place"].to_numpy(), links.flatten().to_numpy(), docs["times"].combine_chunks().flatten().to_numpy()
+        edges = np.append(0, np.cumsum(pc.list_value_length(links).to_numpy(zero_copy_only=False)))
         for name, values in (("n_best", known["is_best"]), ("count_sum", known["count"])):
             value = np.zeros(len(known), np.int64)
             value[place] = values.cast(pa.int64()).to_numpy()
-            total = np.append(0, np.cumsum(n * value[pair]))
-            cuts = np.searchsorted(word, np.arange(int(used.max(initial=-1)) + 2))
-            per_word = total[cuts[1:]] - total[cuts[:-1]]
-            total = np.append(0, np.cumsum(per_word[used]))
-            columns[name] = pa.array(total[edges[1:]] - total[edges[:-1]])
-        out = docs.select(kept)
-        for name, column in columns.items():
-            out = out.append_column(name, column)
+            out = out.append_column(name, _sums(n * value[at], edges))
         return out
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.select(kept).schema) + ", n_best long, count_sum long"

@@ -1,7 +1,7 @@
 """Encode and decode texts with a byte-level BPE tokenizer, exactly as its library does, but faster.
 
-A text is cut at single spaces between words, where no token can cross, and each distinct word is
-encoded once. Text that offers no such place, like a long run of letters, is cut into short parts
+A text is cut at single spaces between words, where no token can cross, and each distinct word of a
+slice of texts is encoded once, all of them in one go. Text that offers no such place, like a long run of letters, is cut into short parts
 that are encoded in parallel and joined again in pairs: a window around each join is re-encoded, and
 grows until its outer tokens are those of the parts, on both sides. Two tokens that may stand side by
 side in one encoding may do so in every encoding, so the result is the encoding of the whole.
@@ -19,6 +19,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,7 +30,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 LEAF_CHARS = 2048
 
 # How the tokenizer cuts a text before it merges bytes.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PIECES = regex.compile(_PATTERN)
 
 # Bytes that each of an encoder's two word lists may take, and those of an entry beside its content.
 _CACHE_BYTES = 32 << 20
@@ -87,6 +89,10 @@ class Encoder:
         added = {i: t.content.encode() for i, t in self.library.get_added_tokens_decoder().items()}
         self.size = max(names) + 1
         self.token_bytes = [added[i] if i in added else bytes(byte[c] for c in names.get(i, "")) for i in range(self.size)]
+        self.n_bytes = np.array([len(content) for content in self.token_bytes])
+        # Merges are made in the order of the ids they give, so the ids serve as ranks.
+        ranks = {content: i for i, content in enumerate(self.token_bytes) if content and i not in added}
+        self.merged = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The token ids of each text; a null text has none.
@@ -94,16 +100,14 @@ class Encoder:
         Every distinct stretch between two words' spaces is encoded once for a slice of texts.
         """
         for _, _, data, offsets in row_slices(texts):
-            start = safe_cuts(data, offsets)
-            end = np.append(start[1:], len(data))[: len(start)]
+            start, end, free = stretches(data, offsets)
             index, inverse = distinct_spans(data, start, end)
             raw = data.tobytes()
-            known = [self.words[raw[a:b]] for a, b in zip(start[index].tolist(), end[index].tolist(), strict=True)]
-            lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+            known, lengths = self.encode_words([raw[a:b] for a, b in zip(start[index].tolist(), end[index].tolist(), strict=True)], free[index])
             n = lengths[inverse]
             done = np.append(0, np.cumsum(n))
             shift = (np.cumsum(lengths) - lengths)[inverse] - done[:-1]
-            ids = np.frombuffer(b"".join(known), "<u4")[np.arange(done[-1]) + np.repeat(shift, n)]
+            ids = known[np.arange(done[-1]) + np.repeat(shift, n)]
             edges = done[np.searchsorted(start, offsets)]
             found = [ids[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
             if any(mark in raw for mark in self.special):
@@ -113,6 +117,24 @@ class Encoder:
                         found[i] = np.array(whole.ids, "<u4").tobytes()
             yield from found
 
+    def encode_words(self, words: list[bytes], free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of some stretches of text, end to end, and how many each has.
+
+        Those marked as `free` are encoded as one text, which is then cut again where they meet.
+        """
+        together = [word for word, own in zip(words, free.tolist(), strict=True) if own]
+        ids = np.array(self.merged.encode_ordinary(b"".join(together).decode()), "<u4")
+        lengths = counts_by_end(self.n_bytes[ids], together)
+        if free.all():
+            return ids, lengths
+        apart = [np.frombuffer(self.words[words[i]], "<u4") for i in np.flatnonzero(~free).tolist()]
+        n = np.zeros(len(words), np.int64)
+        n[free], n[~free] = lengths, [len(own) for own in apart]
+        out = np.empty(n.sum(), "<u4")
+        is_free = np.repeat(free, n)
+        out[is_free], out[~is_free] = ids, np.concatenate(apart)
+        return out, n
+
     def encode_word(self, word: str) -> bytes:
         """The token ids of a stretch of text that no token crosses at either end."""
         out = []
@@ -177,8 +199,19 @@ def distinct_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tupl
     return np.append(index, apart), inverse
 
 
-def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin, and each single space between two characters that are no white space."""
+def counts_by_end(n_bytes: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """How many of the tokens of joined words, given by their lengths, belong to each word."""
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    return np.diff(np.searchsorted(np.cumsum(n_bytes), ends, "right"), prepend=0)
+
+
+def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of the parts of texts that no token crosses, and which of them are free.
+
+    Texts are cut at each single space between two characters that are no white space. A part that
+    begins with such a space, and does not end with white space, is free: it has the same tokens wherever
+    it stands between others of its kind.
+    """
     blank = np.append(_SPACE[data], True)
     for first, second in _WIDE_SPACE:
         at = np.flatnonzero((data[:-1] == first) & (data[1:] == second))
@@ -188,7 +221,9 @@ def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut[1:] &= ~blank[: len(data) - 1]
     cut &= ~blank[1:]
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
-    return np.flatnonzero(cut)
+    start = np.flatnonzero(cut)
+    end = np.append(start[1:], len(data))[: len(start)]
+    return start, end, (data[start] == 32) & ~blank[start + 1] & ~blank[end - 1] & (end - start <= LEAF_CHARS)
 
 
 @cache
