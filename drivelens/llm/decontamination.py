@@ -2,9 +2,10 @@
 
 A test item is short and a document may be long, so their similarity says little; what counts is how
 much of the item the document contains. Items are partitioned by size, and every partition has its
-own sketch length: as many of an item's smallest shingle hashes as a document can lack and still
-contain enough of the item, plus one. A document that contains enough therefore always shares a hash
-with the sketch. Documents that do are verified on the exact shingles.
+own sketch length: as many of an item's shingles as a document can lack and still contain enough of the
+item, plus one. A document that contains enough therefore always shares one with the sketch, whichever
+they are. The sketch takes those that the fewest documents hold, the smallest hash first, so a phrase
+that many texts share pairs nothing. Documents that share one are verified on the exact shingles.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelens.llm.tables import saved
@@ -27,12 +28,14 @@ _FILTER_BITS = 26
 _CHUNK_BITS = 15
 
 
-def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every shingle of a batch; A-Z count as a-z."""
+def _shingles(data: np.ndarray, offsets: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size in words: the row and hash of every shingle of a batch; A-Z count as a-z."""
     words = find_words(data, offsets)
-    hashes = phrase_hashes(span_hashes(ascii_lower(data), words.start, words.end), size)
-    inside = phrase_starts(words.first, size, len(hashes))
-    return words.doc[: len(hashes)][inside], hashes[inside]
+    own = span_hashes(ascii_lower(data), words.start, words.end)
+    for size in sizes:
+        hashes = phrase_hashes(own, size)
+        inside = phrase_starts(words.first, size, len(hashes))
+        yield size, words.doc[: len(hashes)][inside], hashes[inside]
 
 
 def _sketch_length(n: int, min_contained: float) -> int:
@@ -42,26 +45,32 @@ def _sketch_length(n: int, min_contained: float) -> int:
 
 
 def item_shingles(items: DataFrame, shingle_words: int = SHINGLE_WORDS, min_contained: float = MIN_CONTAINED) -> DataFrame:
-    """Every distinct shingle of every item: item_id, item (a key for its text), n_shingles, hash, in_sketch."""
+    """Every distinct shingle of every item: item_id, item (a key for its text), n_shingles, n_sketch, size (in words), hash.
+
+    An item with fewer words than a shingle is one shingle of its own size.
+    """
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in row_slices(batch.column("text")):
-                row, hashes = _shingles(data, offsets, shingle_words)
-                edges = np.searchsorted(row, np.arange(high - low + 1))
-                own = [np.unique(hashes[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                sizes = np.array([len(x) for x in own])
-                at = pa.array(np.repeat(np.arange(low, high), sizes))
-                yield pa.RecordBatch.from_pydict({
-                    "item_id": batch.column("item_id").take(at),
-                    "item": batch.column("item").take(at),
-                    "n_shingles": np.repeat(sizes, sizes),
-                    "hash": np.concatenate(own).view(np.int64),
-                    "in_sketch": np.concatenate([np.arange(n) < _sketch_length(n, min_contained) for n in sizes]),
-                })
+                n_words = np.diff(find_words(data, offsets).first)
+                for size, row, hashes in _shingles(data, offsets, list(range(1, shingle_words + 1))):
+                    edges = np.searchsorted(row, np.arange(high - low + 1))
+                    wanted = np.minimum(n_words, shingle_words) == size
+                    own = [np.unique(hashes[a:b] if use else hashes[:0]) for a, b, use in zip(edges[:-1], edges[1:], wanted, strict=True)]
+                    n = np.array([len(x) for x in own])
+                    at = pa.array(np.repeat(np.arange(low, high), n))
+                    yield pa.RecordBatch.from_pydict({
+                        "item_id": batch.column("item_id").take(at),
+                        "item": batch.column("item").take(at),
+                        "n_shingles": np.repeat(n, n),
+                        "n_sketch": np.repeat([_sketch_length(x, min_contained) for x in n], n),
+                        "size": np.full(len(at), size),
+                        "hash": np.concatenate(own).view(np.int64),
+                    })
 
     keyed = items.select(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("item_id", "text").alias("item"), F.col("text").cast("binary").alias("text"))
-    return keyed.distinct().mapInArrow(shingled, "item_id long, item long, n_shingles long, hash long, in_sketch boolean")
+    return keyed.distinct().mapInArrow(shingled, "item_id long, item long, n_shingles long, n_sketch long, size long, hash long")
 
 
 def _filter(hashes: DataFrame) -> np.ndarray:
@@ -92,32 +101,36 @@ def find_contained_items(
     """(doc_id, item_id, n_shared, n_shingles) for each item that a document contains.
 
     A document contains an item if it has at least `min_contained` of the item's distinct shingles,
-    wherever they stand. Documents and items with fewer than `shingle_words` words, or a null text,
-    have no shingles and match nothing. Rows with the same `doc_id` count as one document; items that
+    wherever they stand; an item of fewer than `shingle_words` words must occur whole. Null texts and
+    those without words match nothing. Rows with the same `doc_id` count as one document; items that
     share an id are searched for one by one, and the best match is returned. Other columns are
     ignored.
     """
     spark = docs.sparkSession
     known = saved(item_shingles(items, shingle_words, min_contained), "shingles")
-    sketches = spark.sparkContext.broadcast(_filter(known.where("in_sketch")))
+    sizes = sorted(row["size"] for row in known.select("size").distinct().collect())
     shingles = spark.sparkContext.broadcast(_filter(known))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
-            for low, high, data, offsets in row_slices(batch.column("text")):
-                row, hashes = _shingles(data, offsets, shingle_words)
-                candidate = np.zeros(high - low, bool)
-                candidate[row[_passes(sketches.value, hashes)]] = True
-                hit = candidate[row]
-                hit[hit] = _passes(shingles.value, hashes[hit])
-                yield pa.RecordBatch.from_pydict({"doc_id": ids.take(pa.array(row[hit] + low)), "hash": hashes[hit].view(np.int64)})
+            for low, _, data, offsets in row_slices(batch.column("text")):
+                for _, row, hashes in _shingles(data, offsets, sizes):
+                    hit = _passes(shingles.value, hashes)
+                    yield pa.RecordBatch.from_pydict({"doc_id": ids.take(pa.array(row[hit] + low)), "hash": hashes[hit].view(np.int64)})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     probes = texts.mapInArrow(probe, "doc_id long, hash long").distinct()
-    shared = probes.join(known, "hash").groupBy("doc_id", "item_id", "item", "n_shingles")
-    found = shared.agg(F.count(F.lit(1)).alias("n_shared"), F.max("in_sketch").alias("candidate"))
-    enough = found.where(F.col("candidate") & (F.col("n_shared") >= min_contained * F.col("n_shingles") - 1e-9))
+    probes = saved(probes.join(known.select("hash").distinct(), "hash", "left_semi"), "probes")
+
+    held = probes.groupBy("hash").agg(F.count(F.lit(1)).alias("n_docs"))
+    by_rarity = Window.partitionBy("item_id", "item").orderBy(F.coalesce("n_docs", F.lit(0)), "hash")
+    sketches = known.join(held, "hash", "left").withColumn("rank", F.row_number().over(by_rarity)).where("rank <= n_sketch")
+    pairs = probes.join(sketches.select("hash", "item_id", "item", "n_shingles"), "hash").drop("hash").distinct()
+    wanted = pairs.join(known.select("item", F.col("item_id").alias("own_id"), "hash"), "item").where(F.col("own_id").eqNullSafe(F.col("item_id")))
+    same = wanted["doc_id"].eqNullSafe(probes["doc_id"]) & (wanted["hash"] == probes["hash"])
+    shared = wanted.join(probes, same, "left_semi").groupBy("doc_id", "item_id", "item", "n_shingles").agg(F.count(F.lit(1)).alias("n_shared"))
+    enough = shared.where(F.col("n_shared") >= min_contained * F.col("n_shingles") - 1e-9)
     best: Column = F.max(F.struct(F.col("n_shared") / F.col("n_shingles"), "n_shared", "n_shingles"))
     return enough.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.n_shared", "best.n_shingles")
 

@@ -46,6 +46,7 @@ _VALUE = re.compile(r"\w*+[\"']?\s{0,3}[=:]\s{0,3}[\"']?([A-Za-z0-9_+/=.~-]{8,}+
 _LABEL = re.compile(
     r"\w*+[\"')]?\s{0,3}+(?:(?:(?:number|no|nr|num|id|code|is)\b\.?|#)\s{0,3}+){0,3}+[\"')]?\s{0,3}+[=:]?\s{0,3}+[\"']?", re.IGNORECASE
 )
+_LABELLED = re.compile(r"[=:#]|\b(?:number|no|nr|num|id|code)\b", re.IGNORECASE)
 _GROUPS = re.compile(r"[A-Za-z]{0,3}+ ?[0-9][A-Za-z0-9]*+(?:[ \xa0-][0-9][A-Za-z0-9]*+){0,33}+")
 _IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ \xa0-]?[A-Za-z0-9]){11,30}")
 _INSIDE = re.compile(r"[\w+/=~@]|[.,-]\w")  # what follows if a number is only part of a longer value
@@ -98,13 +99,14 @@ def _iban_end(text: str, start: int) -> int:
     return end if len(number) == length and rest == 1 and not _INSIDE.match(text, end) else 0
 
 
-def _account_end(text: str, start: int, cue: str) -> int:
+def _account_end(text: str, start: int, cue: str, labelled: bool) -> int:
     """Where the account or identity number at `start` ends, or 0 if there is no valid one.
 
-    It takes as many groups, split by single spaces or hyphens, as its length allows.
+    It takes as many groups, split by single spaces or hyphens, as its length allows. Only an IBAN proves
+    itself; any other number needs a label such as `no.` or a colon before it.
     """
     end = _iban_end(text, start)
-    groups = _GROUPS.match(text, start) if not end and cue != "iban" else None
+    groups = _GROUPS.match(text, start) if not end and labelled and cue != "iban" else None
     if not groups:
         return end
     least, most = ACCOUNT_CUES[cue]
@@ -152,8 +154,10 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
                 spans.append((at, login.end(), "login"))
         elif at >= value_end:
             if anchor in ACCOUNT_CUES:
+                if text[max(at - 1, 0) : at].isalpha() or text[last + 1 : last + 2].isalpha():
+                    continue  # part of another word
                 start = _LABEL.match(text, last + 1).end()
-                end = _account_end(text, start, anchor)
+                end = _account_end(text, start, anchor, bool(_LABELLED.search(text, last + 1, start)))
                 if end:
                     value_end = end
                     spans.append((start, end, "secret"))

@@ -83,12 +83,15 @@ def test_the_classifier_learns_labels_that_it_has_not_seen(spark):
 def test_contained_items_are_found_exactly(spark, docs, rows):
     pick = random.Random(4)
     texts = [t for _, t, *_ in rows if t and len(t.split()) > 20]
-    items = [(i, " ".join(pick.choice(texts).upper().split()[: pick.randrange(3, 25)])) for i in range(30)]
-    items += [(1, "an item whose id another has too"), (40, None), (41, ""), (42, "aa " * 9), items[0]]
+    items = [(i, " ".join(pick.choice(texts).upper().split()[: pick.randrange(1, 25)])) for i in range(40)]
+    items += [(1, "an item whose id another has too"), (40, None), (41, ""), (42, "aa " * 9), (43, "gg Nowhere"), items[0]]
 
-    def shingles(text):
-        parts = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        return {tuple(parts[i : i + 5]) for i in range(len(parts) - 4)}
+    def words(text):
+        return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    def shingles(text, sizes=range(1, 6)):
+        parts = words(text)
+        return {tuple(parts[i : i + n]) for n in sizes if n for i in range(len(parts) - n + 1)}
 
     held: dict = {}
     for doc_id, text, *_ in rows:
@@ -96,7 +99,7 @@ def test_contained_items_are_found_exactly(spark, docs, rows):
     expected = {}
     for doc_id, have in held.items():
         for item_id, text in items:
-            want = shingles(text)
+            want = shingles(text, [min(5, len(words(text)))])
             if want and len(want & have) >= 0.8 * len(want) - 1e-9:
                 share = (len(want & have) / len(want), len(want & have), len(want))
                 expected[doc_id, item_id] = max(share, expected.get((doc_id, item_id), share))

@@ -67,6 +67,11 @@ def test_personal_data_is_masked_and_the_rest_left_alone(spark):
     ("account=ann_miller_77", "ann_miller_77"),
     ("account: 123456_abcdef", "123456_abcdef"),
     ("on account of 3 visits in 2024", None),
+    ("Accounting 2019 2020", None),
+    ("Accounting: 2019-2020", None),
+    ("The account 10 000 000 dollars", None),
+    ("passport 2015 2025", None),
+    ("account DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 00"),
 ])
 def test_account_numbers_are_found_whole(text, number):
     found = [text[start:end] for start, end, kind in personal_data.find_spans(text) if kind == "secret"]
