@@ -32,7 +32,7 @@ LEAF_DOCS = 48
 
 # Words of items that are searched in one pass over the corpus, and restricted words in one tree.
 ITEM_TERMS = 1 << 20
-TREE_TERMS = 1 << 20
+TREE_TERMS = 1 << 18
 
 # Words are made of digits, ASCII letters and all other characters beyond ASCII.
 _BETWEEN = np.ones(256, bool)
