@@ -1,8 +1,9 @@
 """Quality rules: does a document look like ordinary text of its language?
 
 Each document is reduced to two histograms, one of character classes and one of common function
-words. Both are compared with the average document of the same language by Jensen-Shannon distance;
-tables, shouting, symbol noise and word lists lie far from it. Documents with too few words for the
+words. Both are compared with the average of the other documents of the same language by Jensen-Shannon
+distance; tables, shouting, symbol noise and word lists lie far from it. Where a language has few others,
+characters are compared with the whole corpus too, so that noise cannot set its own standard. Documents with too few words for the
 second histogram are judged by the first alone, and those too short for either are only held to the
 base rules (too few words, too much repetition).
 """
@@ -45,6 +46,11 @@ MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
+# How many average documents of the corpus are added to a language's own, and from how many others on its
+# words can be compared.
+CORPUS_DOCS = 20
+MIN_OTHERS = 20
+
 _SYMBOLS = b"#*$%&|<>"
 _WORDS = sorted({w for line in COMMON_WORDS.values() for w in line.split()})
 
@@ -173,9 +179,10 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The average histograms of each language, each over all documents long enough for it.
+    """The summed histograms of each language, each over all documents long enough for it.
 
-    One row for each value of `lang`, "" for a null one, with both histograms in one array `reference`.
+    One row for each value of `lang`, "" for a null one. The array `reference` has the language's character
+    classes, their documents, its common words, their documents, and the classes and documents of the corpus.
     """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,11 +202,29 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> DataFrame
     summed = parts.mapInArrow(sums, "lang string, slot long, total double").groupBy("lang", "slot").agg(F.sum("total").alias("total"))
     slots = F.sort_array(F.collect_list(F.struct("slot", "total")))
     vector = summed.groupBy("lang").agg(F.transform(slots, lambda x: x["total"]).alias("sums"))
-    n = _CLASSES.shape[1]
-    classes, n_classes = F.slice("sums", 1, n), F.element_at("sums", n + 1)
-    words, n_words = F.slice("sums", n + 2, len(_WORDS) + 1), F.greatest(F.element_at("sums", -1), F.lit(1.0))
-    reference = F.concat(F.transform(classes, lambda x: x / n_classes), F.transform(words, lambda x: x / n_words))
-    return saved(vector.select("lang", reference.alias("reference")), "references")
+    vector = saved(vector, "histograms")
+    in_corpus = vector.select(F.posexplode(F.slice("sums", 1, _CLASSES.shape[1] + 1)).alias("slot", "total")).groupBy("slot").agg(F.sum("total").alias("total"))
+    slots = F.sort_array(F.collect_list(F.struct("slot", "total")))
+    corpus = in_corpus.agg(F.transform(slots, lambda x: x["total"])).scalar()
+    return saved(vector.select("lang", F.concat("sums", corpus).alias("reference")), "references")
+
+
+def _expected(reference: np.ndarray, classes: np.ndarray, common: np.ndarray, enough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each document is compared with, from the other documents: character classes and common words.
+
+    `classes` and `common` are the documents' own shares, taken out of the sums where they are part of them.
+    Rows without enough others are not a number.
+    """
+    n, width = classes.shape[1], common.shape[1]
+    own, own_docs, words, word_docs, corpus, docs = np.split(reference, np.cumsum([n, 1, width, 1, n]), axis=1)
+    counted, worded = (x[:, None].astype(float) for x in enough)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        average = (corpus - classes * counted) / (docs - counted)
+        average[(docs - counted < 0.5)[:, 0]] = np.nan
+        by_class = (own - classes * counted + CORPUS_DOCS * average) / (own_docs - counted + CORPUS_DOCS)
+        by_word = (words - common * worded) / (word_docs - worded)
+    by_word[(word_docs - worded < MIN_OTHERS)[:, 0]] = np.nan
+    return np.maximum(by_class, 0), np.maximum(by_word, 0)
 
 
 RATING = (
@@ -212,9 +237,9 @@ def quality_rating(text: Column, reference: Column, limits: Limits = Limits()) -
     """A struct of base counts, distances from the language's `reference`, and the verdict `kept`.
 
     A null text counts as empty and fails the base rules. A distance is null where the document is
-    too short to be judged, or where its language has no reference.
+    too short to be judged, or where there are too few others to compare it with.
     """
-    n_classes, width = _CLASSES.shape[1], _CLASSES.shape[1] + len(_WORDS) + 1
+    width = 2 * _CLASSES.shape[1] + len(_WORDS) + 4
 
     def rate(texts: pa.Array, references: pa.Array) -> pa.Array:
         expected = np.full((len(texts), width), np.nan)
@@ -227,11 +252,12 @@ def quality_rating(text: Column, reference: Column, limits: Limits = Limits()) -
             n_words = np.diff(words.first)
             repeated = _repeated_words(words, hashes, n)
             failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
-            own = expected[low:high]
-            apart = np.stack([js_distance(_shares(classes), own[:, :n_classes]), js_distance(_shares(common), own[:, n_classes:])])
             enough = _long_enough(classes, common, limits)
-            apart[~enough] = np.nan
-            far = np.where(enough[1], apart.mean(axis=0) > limits.distance, apart[0] > limits.class_distance)
+            shares = _shares(classes), _shares(common)
+            others = _expected(expected[low:high], *shares, enough)
+            apart = np.stack([js_distance(x, y) for x, y in zip(shares, others, strict=True)])
+            apart[~enough | np.stack([np.isnan(x[:, 0]) for x in others])] = np.nan
+            far = np.where(np.isnan(apart[1]), apart[0] > limits.class_distance, apart.mean(axis=0) > limits.distance)
             parts.append([
                 n_words,
                 by_byte[:, :128].sum(axis=1) + by_byte[:, 192:].sum(axis=1) - by_byte @ _byte_set(SPACES),

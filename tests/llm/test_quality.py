@@ -60,6 +60,15 @@ def test_every_language_is_compared_with_itself(spark):
     assert kept.columns == table.columns and kept.count() == 1200
 
 
+def test_noise_does_not_set_its_own_standard(spark):
+    pick = random.Random(10)
+    english = [(" ".join(pick.choices(PROSE, k=120)) + ".", "en") for _ in range(200)]
+    noise = [(" ".join(f"{w.upper()}{i}***%%%" for i, w in enumerate(pick.choices(PROSE, k=120))), lang) for lang in ("n1", None, "n2", "n2", "n2")]
+    rare = [(" ".join("".join(pick.choices("абвгдеиклмнорст", k=5)) for _ in range(90)) + ".", "ru")]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(english + rare + noise)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in rules.keep_good_documents(table).collect()) == list(range(201))
+
+
 def test_distance_runs_from_equal_to_disjoint():
     p, q = np.array([[0.5, 0.5, 0], [1, 0, 0]]), np.array([[0.5, 0.5, 0], [0, 0.5, 0.5]])
     assert np.allclose(rules.js_distance(p, q), [0, 1])
