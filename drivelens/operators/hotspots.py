@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drivelens.operators.components import connected_components
 from drivelens.schema import BEHAVIOR_FLAGS
+from drivelens.sources.tables import saved
 
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -49,6 +51,20 @@ def place_adjusted_risk(df: DataFrame) -> DataFrame:
     return totals.withColumn("risk_ratio", F.try_divide(F.col("dangerous_records").cast("double"), F.col("expected_records")))
 
 
+def _hot(cells: DataFrame, fleet: Column) -> DataFrame:
+    """The cells whose dangerous share is above that of all records, compared as whole numbers."""
+
+    def exact(count: Column) -> Column:
+        return count.cast("decimal(19,0)")
+
+    return cells.where(exact(F.col("dangerous_records")) * exact(fleet["records"]) > exact(F.col("records")) * exact(fleet["dangerous_records"]))
+
+
+def _risk_ratio(fleet: Column) -> Column:
+    ratio = (F.col("dangerous_records") / F.col("records")) / (fleet["dangerous_records"] / fleet["records"])
+    return ratio.alias("risk_ratio")
+
+
 def danger_hotspots(df: DataFrame) -> DataFrame:
     """Map cells of 0.01 by 0.01 degrees with a larger share of dangerous records than the fleet.
 
@@ -59,10 +75,33 @@ def danger_hotspots(df: DataFrame) -> DataFrame:
     fixes = placed_records(df)
     fleet = fixes.agg(*_tally()).select(F.struct("records", "dangerous_records")).scalar()
     cells = fixes.groupBy("cell_lat", "cell_lon").agg(*_tally(), F.count_distinct("driver_id").alias("drivers"))
+    return _hot(cells, fleet).select("*", _risk_ratio(fleet))
 
-    def exact(count: Column) -> Column:
-        return count.cast("decimal(19,0)")
 
-    above = exact(F.col("dangerous_records")) * exact(fleet["records"]) > exact(F.col("records")) * exact(fleet["dangerous_records"])
-    ratio = (F.col("dangerous_records") / F.col("records")) / (fleet["dangerous_records"] / fleet["records"])
-    return cells.where(above).select("*", ratio.alias("risk_ratio"))
+# Numbers cells by latitude, then longitude, so that the smallest number of a zone is its first cell.
+_CELLS_AROUND = 100_000
+
+
+def danger_zones(df: DataFrame) -> DataFrame:
+    """Danger hotspots that share an edge, joined into zones of any shape.
+
+    A zone is named by its southernmost cell, and the westernmost of those. ``drivers`` counts each driver
+    once in the whole zone. Zones do not go on across the 180th meridian. Records are counted per driver
+    and cell in one pass over the table; links and zones are then found among cells alone.
+    """
+    tally = [F.sum(c).alias(c) for c in ("records", "dangerous_records")]
+    cell = (F.col("cell_lat") * F.lit(_CELLS_AROUND).cast("long") + F.col("cell_lon")).alias("cell")
+    own = saved(placed_records(df).groupBy("driver_id", cell).agg(*_tally()), "cell-drivers")
+    fleet = own.agg(*tally).select(F.struct("records", "dangerous_records")).scalar()
+    hot = saved(_hot(own.groupBy("cell").agg(*tally), fleet).select("cell"), "hot-cells")
+    beside = hot.select(F.col("cell").alias("a"), F.explode(F.array(F.col("cell") + 1, F.col("cell") + _CELLS_AROUND)).alias("b"))
+    roots = connected_components(beside.join(hot.withColumnRenamed("cell", "b"), "b", "left_semi"))
+    placed = hot.join(roots.withColumnRenamed("node", "cell"), "cell", "left").select("cell", F.coalesce("root", "cell").alias("zone"))
+    zones = own.join(placed, "cell").groupBy("zone").agg(
+        F.count_distinct("cell").alias("cells"), *tally, F.count_distinct("driver_id").alias("drivers")
+    )
+    lat = F.round(F.col("zone") / _CELLS_AROUND).cast("int")
+    lon = (F.col("zone") - lat * F.lit(_CELLS_AROUND).cast("long")).cast("int")
+    return zones.select(
+        lat.alias("zone_lat"), lon.alias("zone_lon"), "cells", "records", "dangerous_records", "drivers", _risk_ratio(fleet)
+    )

@@ -30,7 +30,7 @@ def distance_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
 
 
-def _apart(earlier: Column, later: Column) -> Column:
+def begins_anew(earlier: Column, later: Column) -> Column:
     """True where a new trip begins: no earlier report, or one too long ago."""
     return earlier.isNull() | (F.unix_micros(later) - F.unix_micros(earlier) > GAP_MINUTES * 60_000_000)
 
@@ -48,7 +48,7 @@ def _stretches(df: DataFrame) -> DataFrame:
         reduce(Column.__add__, [flag.cast("int") * (1 << i) for i, flag in enumerate(flags)]).alias("shown"),
     )
     in_order = Window.partitionBy("driver_id", "hour").orderBy("t", "fix")
-    begins = F.lag("t").over(in_order).isNotNull() & _apart(F.lag("t").over(in_order), F.col("t"))
+    begins = F.lag("t").over(in_order).isNotNull() & begins_anew(F.lag("t").over(in_order), F.col("t"))
     marked = reports.withColumn("begins", F.when(begins, F.col("t")))
     marked = marked.withColumn("stretch", F.max("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     in_stretch = Window.partitionBy("driver_id", "hour", "stretch").orderBy("t", "fix").rowsBetween(Window.unboundedPreceding, -1)
@@ -69,7 +69,7 @@ def trips(df: DataFrame) -> DataFrame:
     Records without a driver or a time are left out.
     """
     by_time = Window.partitionBy("driver_id").orderBy("first_time")
-    begins = F.when(_apart(F.lag("last_time").over(by_time), F.col("first_time")), F.col("first_time"))
+    begins = F.when(begins_anew(F.lag("last_time").over(by_time), F.col("first_time")), F.col("first_time"))
     marked = _stretches(df).withColumn("begins", begins)
     placed = marked.withColumn("trip_start", F.max("begins").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
     earlier = Window.partitionBy("driver_id", "trip_start").orderBy("first_time").rowsBetween(Window.unboundedPreceding, -1)

@@ -206,20 +206,39 @@ def driver_day_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.daily_risk_trend(read_records(spark, data_dir))
 
 
-_FIX = r"regexp_full_match({0}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST({0} AS DOUBLE) <> 0 AND abs(TRY_CAST({0} AS DOUBLE)) <= {1}"
+# Whether a coordinate is a GPS fix, for a column and its limit.
+FIX_SQL = r"regexp_full_match({0}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST({0} AS DOUBLE) <> 0 AND abs(TRY_CAST({0} AS DOUBLE)) <= {1}"
 
 DANGER_HOTSPOTS_SQL = f"""
 WITH fixes AS (
   SELECT CAST(floor(CAST(latitude AS DECIMAL(30,24)) * 100) AS INT) AS cell_lat,
          CAST(floor(CAST(longitude AS DECIMAL(30,24)) * 100) AS INT) AS cell_lon, driver_id,
          COALESCE({" OR ".join(f"COALESCE({c} = '1', false)" for c in BEHAVIOR_FLAGS)}) AS danger
-  FROM telemetry WHERE {_FIX.format("latitude", 90)} AND {_FIX.format("longitude", 180)}),
+  FROM telemetry WHERE {FIX_SQL.format("latitude", 90)} AND {FIX_SQL.format("longitude", 180)}),
 fleet AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE danger) AS d FROM fixes),
 cells AS (SELECT cell_lat, cell_lon, COUNT(*) AS records, COUNT(*) FILTER (WHERE danger) AS dangerous_records,
                  COUNT(DISTINCT driver_id) AS drivers FROM fixes GROUP BY 1, 2)
 SELECT cells.*, (dangerous_records / records) / (d / n) AS risk_ratio
 FROM cells, fleet WHERE dangerous_records * n > records * d"""
 
+_FIXES_CTE = DANGER_HOTSPOTS_SQL.rsplit("SELECT cells.*", 1)[0].strip()
+
+DANGER_ZONES_SQL = f"""{_FIXES_CTE.replace("WITH", "WITH RECURSIVE", 1)},
+hot AS (SELECT cell_lat AS a, cell_lon AS b FROM cells, fleet WHERE dangerous_records * n > records * d),
+reached AS (
+  SELECT a, b, a AS x, b AS y FROM hot
+  UNION SELECT r.a, r.b, h.a, h.b FROM reached r JOIN hot h ON abs(h.a - r.x) + abs(h.b - r.y) = 1),
+placed AS (SELECT x, y, MIN((a, b)) AS zone FROM reached GROUP BY x, y)
+SELECT zone[1] AS zone_lat, zone[2] AS zone_lon, COUNT(DISTINCT (x, y)) AS cells, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE danger) AS dangerous_records, COUNT(DISTINCT driver_id) AS drivers,
+       (COUNT(*) FILTER (WHERE danger) / COUNT(*)) / (SELECT d / n FROM fleet) AS risk_ratio
+FROM fixes JOIN placed ON cell_lat = x AND cell_lon = y GROUP BY zone"""
+
+
+def danger_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring danger hotspots joined, so that each dangerous area is known as a whole."""
+    return hotspots.danger_zones(read_records(spark, data_dir))
+
 
 def danger_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells where dangerous driving is more frequent than in the whole fleet."""
@@ -232,7 +251,7 @@ DRIVER_PLACE_ADJUSTED_RISK_SQL = f"""
 WITH fixes AS (
   SELECT floor(CAST(latitude AS DECIMAL(30,24)) * 100) AS a, floor(CAST(longitude AS DECIMAL(30,24)) * 100) AS b,
          driver_id, CAST({_DANGER} AS INT) AS danger
-  FROM telemetry WHERE {_FIX.format("latitude", 90)} AND {_FIX.format("longitude", 180)}),
+  FROM telemetry WHERE {FIX_SQL.format("latitude", 90)} AND {FIX_SQL.format("longitude", 180)}),
 placed AS (SELECT driver_id, danger, AVG(danger) OVER (PARTITION BY a, b) AS share FROM fixes)
 SELECT driver_id, COUNT(*) AS records, CAST(SUM(danger) AS BIGINT) AS dangerous_records, SUM(share) AS expected_records,
        CASE WHEN SUM(share) > 0 THEN SUM(danger) / SUM(share) END AS risk_ratio
@@ -241,8 +260,8 @@ FROM placed GROUP BY driver_id"""
 # Every record with its trip, as the CTE ``placed``; ``lat`` and ``lon`` are NULL without a GPS fix.
 _TRIPS_CTE = f"""
 WITH r AS (
-  SELECT *, CASE WHEN {_FIX.format("latitude", 90)} AND {_FIX.format("longitude", 180)} THEN CAST(latitude AS DOUBLE) END AS lat,
-         CASE WHEN {_FIX.format("latitude", 90)} AND {_FIX.format("longitude", 180)} THEN CAST(longitude AS DOUBLE) END AS lon,
+  SELECT *, CASE WHEN {FIX_SQL.format("latitude", 90)} AND {FIX_SQL.format("longitude", 180)} THEN CAST(latitude AS DOUBLE) END AS lat,
+         CASE WHEN {FIX_SQL.format("latitude", 90)} AND {FIX_SQL.format("longitude", 180)} THEN CAST(longitude AS DOUBLE) END AS lon,
          LAG(event_time) OVER (PARTITION BY driver_id ORDER BY event_time) AS before
   FROM telemetry WHERE driver_id IS NOT NULL AND event_time IS NOT NULL),
 placed AS (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drivelens.functions.search import searchable_text
 from drivelens.operators import behavior, browse, speed
 from drivelens.operators.browse_batch import browse_batch
+from drivelens.operators.search_index import read_search_index, write_search_index
 from drivelens.schema import SEARCH_FIELDS, SHOWN_FIELDS, TABLE_FIELDS
 from drivelens.session import fresh_path
 from drivelens.sources.tables import read_records, read_table
@@ -83,6 +84,12 @@ WHERE row_num BETWEEN 1 AND 25"""
 
 RECORD_PROJECTION_SQL = f"SELECT {_SHOWN} FROM telemetry"
 
+SEARCH_INDEX_SQL = f"""
+WITH r AS (SELECT ROW_NUMBER() OVER () AS k, * FROM telemetry),
+t AS (SELECT k, source_file, unnest([{", ".join(f"lower({_text(c)})" for c in SEARCH_FIELDS)}]) AS t FROM r),
+i AS (SELECT k, source_file, t, unnest(range(1, length(t) - 1)) AS i FROM t)
+SELECT substring(t, i, 3) AS piece, source_file, COUNT(DISTINCT k) AS records FROM i GROUP BY 1, 2"""
+
 SEARCH_TEXT_SQL = f"SELECT {_ALL} FROM telemetry WHERE {_matches_sql(SEARCH_TERM)}"
 
 SEARCH_WILDCARD_SQL = f"SELECT {_ALL} FROM telemetry WHERE {_matches_sql(WILDCARD_TERM, wildcards=True)}"
@@ -244,3 +251,10 @@ def search_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("driver_id", "speed", "event_time", speed_hit.alias("speed_matches"), time_hit.alias("time_matches"))
         .where(F.col("speed_matches") | F.col("time_matches"))
     )
+
+
+def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the record history with an index of its text, and return the index."""
+    path = fresh_path(spark, "search-index")
+    write_search_index(read_records(spark, data_dir), path)
+    return read_search_index(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelens.functions.time import iso_date, utc_day
-from drivelens.operators import speed
+from drivelens.operators import speed, speed_levels
 from drivelens.operators.behavior import avg_speed
 from drivelens.sources.tables import read_records
 
@@ -143,3 +143,8 @@ def event_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("driver_id", "event_time", utc_day("event_time").alias("day")).withColumn(
         "day_text", iso_date("day")
     )
+
+
+def speed_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each driver's usual speed changed lastingly."""
+    return speed_levels.speed_level_changes(read_records(spark, data_dir))

@@ -207,3 +207,44 @@ def read_late_rows_report(spark: SparkSession, path: str) -> DataFrame:
     return report.groupBy("file_name").agg(
         F.max_by(F.struct("late_rows", "null_time_rows"), F.col("batch_id")).alias("_v")
     ).select("file_name", "_v.late_rows", "_v.null_time_rows")
+
+
+_SEEN_SCHEMA = "driver_id string, last_seen timestamp, raised_at timestamp"
+
+
+def silent_driver_alarms(
+    spark: SparkSession, arrivals: DataFrame, path: str, checkpoint: str, silent_hours: int = 48, wait: bool = True
+) -> StreamingQuery:
+    """Raise an alarm for each driver whose latest report is over ``silent_hours`` old when a file lands.
+
+    ``arrivals`` is the stream of landed lines with the time at which they arrived, one moment a batch. Each
+    batch writes when every driver was last seen, and since when the alarm for that silence stands, under
+    ``<path>/seen``; the next one reads only that. Drivers without new rows are so checked too. New alarms go
+    to ``<path>/alarms``. Both are named by batch, so a replay overwrites its own and no alarm is raised twice.
+    A driver who returns and falls silent again gives another alarm.
+    """
+    for part in ("seen", "alarms"):
+        spark.createDataFrame([], _SEEN_SCHEMA).write.mode("ignore").parquet(f"{path}/{part}/batch_id=-1")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = spark.read.schema(_SEEN_SCHEMA).parquet(f"{path}/seen/batch_id={batch_id - 1}")
+        now = batch.agg(F.max("arrived_at")).scalar()
+        reported = records_from_lines(batch).where("driver_id IS NOT NULL AND event_time IS NOT NULL").groupBy("driver_id").agg(
+            F.max("event_time").alias("last_seen")
+        )
+        both = before.unionByName(reported.withColumn("raised_at", F.lit(None).cast("timestamp")))
+        # An alarm stands for one silence: a later report has none yet.
+        latest = both.groupBy("driver_id").agg(F.max(F.struct("last_seen", "raised_at")).alias("latest")).select("driver_id", "latest.*")
+        silent = F.col("last_seen") < now - F.expr(f"INTERVAL {int(silent_hours)} HOURS")
+        checked = latest.withColumn("raised_at", F.coalesce("raised_at", F.when(silent, now)))
+        checked.write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}")
+        raised = spark.read.schema(_SEEN_SCHEMA).parquet(f"{path}/seen/batch_id={batch_id}")
+        new = raised.where("raised_at IS NOT NULL").join(before.where("raised_at IS NOT NULL"), ["driver_id", "last_seen"], "left_anti")
+        new.select("driver_id", "last_seen", "raised_at").write.mode("overwrite").parquet(f"{path}/alarms/batch_id={batch_id}")
+
+    return _run(arrivals.writeStream.foreachBatch(handle), checkpoint, wait)
+
+
+def read_silent_driver_alarms(spark: SparkSession, path: str) -> DataFrame:
+    """Every alarm raised by :func:`silent_driver_alarms`, also for drivers who have returned since."""
+    return spark.read.parquet(f"{path}/alarms").select("driver_id", "last_seen", "raised_at")

@@ -18,8 +18,14 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     checkpoint of the query that consumes the stream records which files
     were taken, so a restart takes each file exactly once, however old it is.
     """
+    return stream_arrivals(spark, folder, files_per_batch).drop("arrived_at")
+
+
+def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """The lines of :func:`stream_lines` with ``arrived_at``, the time at which their file was written."""
     source = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _ANY_AGE)
-    return read_text(source, folder).select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), "line")
+    name = relative_name(F.col("_metadata.file_path"), folder).alias("file_name")
+    return read_text(source, folder).select(name, "line", F.col("_metadata.file_modification_time").alias("arrived_at"))
 
 
 def stream_records(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
