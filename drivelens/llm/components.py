@@ -1,42 +1,8 @@
-"""Connected components: of a large graph as Spark jobs, and of the rows of one task."""
+"""Connected components of the rows of one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from drivelens.llm.tables import saved
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node around it."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them; `a` is the larger end."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of the edges (a, b) but the roots; the root is the smallest node.
-
-    Both star steps are repeated until the edges stay as they are, which takes about as many rounds
-    as the logarithm of the longest path. A hub's neighbours are never gathered in one place: its
-    smallest neighbour is found by partial aggregation. Self-links and repeated edges do not matter.
-    """
-    turned = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before, turned = None, saved(turned, "edges")
-    while True:
-        state = turned.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return turned.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before, turned = state, saved(_small_star(_large_star(turned)), "edges")
 
 
 def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

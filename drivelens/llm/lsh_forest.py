@@ -20,9 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelens.llm.components import connected_components, join_labels
-from drivelens.llm.tables import saved
+from drivelens.llm.components import join_labels
 from drivelens.llm.text import ascii_lower, find_words, mix, phrase_hashes, phrase_starts, row_slices, span_hashes, text_bytes
+from drivelens.operators.components import connected_components
+from drivelens.sources.tables import saved
 
 SHINGLE_WORDS = 2
 MIN_PERCENT = 80
