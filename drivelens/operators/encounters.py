@@ -13,6 +13,7 @@ from drivelens.functions.time import utc_hour
 from drivelens.operators.cleaning import clean_name
 from drivelens.operators.hotspots import coordinate
 from drivelens.operators.trips import EARTH_RADIUS_KM, begins_anew, distance_km
+from drivelens.sources.tables import saved
 
 
 def _begun(begins: Column, window) -> Column:
@@ -78,12 +79,14 @@ def vehicles_together(df: DataFrame) -> DataFrame:
     ``minutes`` counts the clock minutes that hold the earlier position of a meeting. Positions are placed in
     cubes of space around the Earth's centre, which have no seam at the 180th meridian and no narrow cells
     near the poles, and in slots of time. The earlier position goes to every cube and slot that its meetings
-    can fall into, the later one only to its own. Repeated positions are joined first.
+    can fall into, the later one only to its own. Positions are read from the
+    records once and written without repeats, as both sides of the join need them.
     """
-    lat, lon = coordinate("latitude", 90), coordinate("longitude", 180)
+    lat, lon = coordinate("latitude", 90).cast("double"), coordinate("longitude", 180).cast("double")
     moving = df.where("plate IS NOT NULL AND event_time IS NOT NULL AND speed > 0")
-    places = moving.select("plate", F.col("event_time").alias("t"), lat.alias("lat"), lon.alias("lon")).dropna().distinct()
-    north, east = F.radians(F.col("lat").cast("double")), F.radians(F.col("lon").cast("double"))
+    places = moving.select("plate", F.col("event_time").alias("t"), lat.alias("lat"), lon.alias("lon"))
+    places = saved(places.distinct(), "positions").dropna()
+    north, east = F.radians("lat"), F.radians("lon")
     space = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
     placed = places.select("plate", "t", F.struct("lat", "lon").alias("place"), *[(EARTH_RADIUS_KM * v).alias(k) for k, v in space.items()])
     seconds = F.unix_micros("t") / 1_000_000
