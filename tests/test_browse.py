@@ -3,6 +3,7 @@ import json
 import pytest
 
 from drivelens.operators import browse as ops
+from drivelens.operators import browse_batch as batch
 from drivelens.operators.browse_batch import browse_batch
 from drivelens.plans import browse as jobs
 from drivelens.sources.tables import read_records
@@ -104,6 +105,19 @@ def test_batch_over_an_empty_table_gives_empty_pages(spark, small_dir):
     assert {(r.records_total, r.records_filtered, r.row_num) for r in rows} == {(0, 0, 0)}
 
 
+def test_batch_sorts_only_records_near_a_page(spark, medium_dir, monkeypatch):
+    kept, pick = [], batch._candidates
+    monkeypatch.setattr(batch, "_candidates", lambda *args: kept.append(pick(*args)) or kept[-1])
+    df = read_records(spark, medium_dir)
+    requests = spark.createDataFrame(
+        [(1, 1, 0, 10, None, "speed", "asc"), (2, 1, 5, 10, None, "speed", "desc"), (3, 1, df.count() - 3, 10, None, "plate", "asc")],
+        "request_id long, draw int, start int, length int, search_value string, order_column string, order_dir string",
+    )
+    answers, _ = browse_batch(df, requests)
+    assert {r.request_id: r["count"] for r in answers.groupBy("request_id").count().collect()} == {1: 10, 2: 10, 3: 3}
+    assert kept[0].count() * 10 < df.count()
+
+
 def test_page_json_matches_browse(spark, small_dir):
     doc = json.loads(jobs.page_json(spark, small_dir).collect()[0].json)
     rows = sorted(jobs.browse_records(spark, small_dir).collect(), key=lambda r: r.row_num)
