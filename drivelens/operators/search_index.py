@@ -6,11 +6,15 @@ piece of it, so a file that lacks one has no match. The records are stored by fi
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelens.functions.search import search_predicate, searchable_text
 from drivelens.schema import SEARCH_FIELDS, SOURCE_FILE, TABLE_FIELDS, TABLE_SCHEMA
+from drivelens.sources.tables import saved
 
 PIECE_LENGTH = 3
 
@@ -24,14 +28,39 @@ def _pieces(text: Column) -> Column:
     return F.coalesce(F.transform(starts, lambda i: F.substring(text, i, F.lit(PIECE_LENGTH))), F.array().cast("array<string>"))
 
 
+def _batch_pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The pieces in a batch of ``source_file`` and searched texts, with the number of records that hold them, by file."""
+    n, pieces, rows = batch.num_rows, [], []
+    for texts in batch.columns[1:]:
+        lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
+        letters = np.frombuffer("".join(filter(None, texts.to_pylist())).encode("utf-32-le"), np.uint32).astype(np.int64)
+        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(letters))  # characters up to the end of the text
+        starts = np.flatnonzero(left >= PIECE_LENGTH)
+        pieces.append(letters[starts] << 42 | letters[starts + 1] << 21 | letters[starts + 2])
+        rows.append(np.repeat(np.arange(n), lengths)[starts])
+    found, places = np.unique(np.concatenate(pieces), return_inverse=True)
+    held = np.sort(places * n + np.concatenate(rows))
+    held = held[np.diff(held, prepend=-1) > 0]  # a record counts once for each piece
+    piece, row = np.divmod(held, n)
+    files = batch.column(0).dictionary_encode()
+    groups, records = np.unique(piece * n + files.indices.to_numpy()[row], return_counts=True)
+    letters = np.stack([found >> 42, found >> 21 & 0x1FFFFF, found & 0x1FFFFF], axis=1).astype(np.uint32)
+    text = letters.tobytes().decode("utf-32-le")
+    names = pa.array([text[i : i + PIECE_LENGTH] for i in range(0, len(text), PIECE_LENGTH)], pa.string())
+    return pa.RecordBatch.from_pydict({
+        "piece": names.take(pa.array(groups // n)), SOURCE_FILE: files.dictionary.take(pa.array(groups % n)), "records": records,
+    })
+
+
 def search_pieces(df: DataFrame) -> DataFrame:
     """One row for each piece and file that has it, with the number of ``records`` that hold the piece.
 
-    Pieces come from single searched fields, in the form in which they are searched. Piece counts are added
-    up before the shuffle, which so carries the different pieces of each file and not those of every record.
+    Pieces come from single searched fields, in the form in which they are searched. They are counted for whole
+    batches of records, so Spark meets the different pieces of each batch and not those of every record.
     """
-    found = F.array_distinct(F.concat(*[_pieces(searchable_text(field)) for field in SEARCH_FIELDS]))
-    return df.select(F.explode(found).alias("piece"), SOURCE_FILE).groupBy("piece", SOURCE_FILE).agg(F.count(F.lit(1)).alias("records"))
+    texts = df.select(SOURCE_FILE, *[searchable_text(field).alias(f"text_{field}") for field in SEARCH_FIELDS])
+    counted = texts.mapInArrow(lambda batches: (_batch_pieces(batch) for batch in batches if batch.num_rows), _INDEX_SCHEMA)
+    return counted.groupBy("piece", SOURCE_FILE).agg(F.sum("records").alias("records"))
 
 
 def write_search_index(df: DataFrame, path: str) -> None:
@@ -41,7 +70,8 @@ def write_search_index(df: DataFrame, path: str) -> None:
     """
     stored = df.select(*TABLE_FIELDS).repartitionByRange(SOURCE_FILE, "event_time")
     stored.write.partitionBy(SOURCE_FILE).parquet(f"{path}/records")
-    search_pieces(df).repartitionByRange("piece", SOURCE_FILE).sortWithinPartitions("piece").write.parquet(f"{path}/pieces")
+    pieces = saved(search_pieces(df), "pieces")  # the sort reads its input twice: for samples, and for the rows
+    pieces.repartitionByRange("piece", SOURCE_FILE).sortWithinPartitions("piece").write.parquet(f"{path}/pieces")
 
 
 def read_search_index(spark: SparkSession, path: str) -> DataFrame:

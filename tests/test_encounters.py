@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from drivelens.functions.search import search_predicate
+from drivelens.operators import search_index
 from drivelens.operators.encounters import double_use, vehicles_together
 from drivelens.operators.hotspots import danger_zones
 from drivelens.operators.search_index import indexed_search, write_search_index
@@ -113,3 +114,16 @@ def test_search_reads_only_files_that_can_match(spark, medium_dir, scratch_dir):
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [(source_file" in plan or "PartitionFilters: [isnotnull(source_file" in plan, plan
     assert read.select(F.input_file_name()).distinct().count() == 1
+
+
+def test_pieces_are_counted_before_spark_meets_them(spark, medium_dir):
+    pieces = search_index.search_pieces(read_records(spark, medium_dir))
+    assert "Generate" not in pieces._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_record_counts_once_for_each_piece(spark):
+    rows = [("ababab", "ab", "f1"), ("xaba", "ABA", "f1"), ("ab\u00c9\U0001f69a", None, "f2")]
+    fields = ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in [("latitude", "string"), ("longitude", "string"), ("speed", "int"), ("site_name", "string"), ("event_time", "timestamp")])
+    df = spark.createDataFrame(rows, "driver_id string, plate string, source_file string").selectExpr("*", *fields.split(", "))
+    found = {tuple(r) for r in search_index.search_pieces(df).collect()}
+    assert found == {("aba", "f1", 2), ("bab", "f1", 1), ("xab", "f1", 1), ("ab\u00e9", "f2", 1), ("b\u00e9\U0001f69a", "f2", 1)}
