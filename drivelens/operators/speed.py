@@ -155,15 +155,15 @@ def speed_outliers(df: DataFrame, threshold: float = 3.0) -> DataFrame:
     their driver's mean speed, with their z-score.
 
     Per-driver statistics come from one aggregation and are joined back on
-    the driver; adaptive execution broadcasts them when measured small and
-    splits the hot driver's partition otherwise.
+    the driver. They are the side that is hashed, so the records stream past
+    them unsorted and a task holds no driver's records, however many.
     """
     rows = df.where(F.col("driver_id").isNotNull() & F.col("speed").isNotNull())
     stats = rows.groupBy("driver_id").agg(F.avg("speed").alias("_m"), F.stddev_pop("speed").alias("_s"))
     z = (F.col("speed") - F.col("_m")) / F.col("_s")
     return (
         rows.select("driver_id", "plate", "event_time", "speed", "source_file")
-        .join(stats, "driver_id")
+        .join(stats.hint("shuffle_hash"), "driver_id")
         .where((F.col("_s") > 0) & (F.abs(F.col("speed") - F.col("_m")) > F.lit(threshold) * F.col("_s")))
         .select("driver_id", "plate", "event_time", "speed", "source_file", z.alias("z"))
     )

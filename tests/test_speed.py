@@ -93,3 +93,14 @@ def test_utc_text_matches_cast_in_utc(spark):
         assert {r.u for r in df.select(utc_text("ts").alias("u")).collect()} == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_outlier_search_never_sorts_records(spark, medium_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for a fleet with too many drivers to broadcast
+    try:
+        plan = jobs.speed_outlier_records(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
