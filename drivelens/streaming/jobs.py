@@ -19,26 +19,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from drivelens.functions.time import day_end, utc_day
 from drivelens.operators.behavior import avg_speed, summary_aggs
+from drivelens.operators.numbering import default_partitions
 from drivelens.schema import SUMMARY_COLUMNS, TABLE_FIELDS
 from drivelens.sources.landing import records_from_lines
 
 ALERT_FIELDS = ["driver_id", "plate", "event_time", "speed", "site_name", "source_file"]
 
 
-def _run(writer, checkpoint: str, wait: bool) -> StreamingQuery:
+def _run(writer, checkpoint: str, wait: bool, **settings: str) -> StreamingQuery:
     """Start a query that drains its source, with late rows judged by the watermark of their own batch.
 
     Spark judges them by the batch before when a query may chain several
     stateful operators; those here have one at most. A query keeps the
-    settings it was started with, so the session's own is put back at once.
+    settings it was started with, so the session's own are put back at once.
     """
-    conf, name = SparkSession.active().conf, "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = conf.get(name)
-    conf.set(name, "false")
+    conf = SparkSession.active().conf
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"} | settings
+    before = {name: conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            conf.set(name, value)
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        conf.set(name, before)
+        for name, value in before.items():
+            conf.set(name, value)
     if wait:
         query.awaitTermination()
     return query
@@ -114,6 +118,7 @@ def live_driver_summary(records: DataFrame) -> DataFrame:
 
 
 SNAPSHOT_EVERY = 20
+STATE_PARTITIONS = 16
 
 
 def _latest_rows(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -131,6 +136,7 @@ def write_changelog(
     keys: list[str],
     wait: bool = True,
     snapshot_every: int = SNAPSHOT_EVERY,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Run an update-mode aggregate whose rows are told apart by ``keys``,
     writing each batch's changed rows to ``<path>/kind=change/batch_id=<n>``.
@@ -139,6 +145,12 @@ def write_changelog(
     ``<path>/kind=snapshot``, so readers never go through the whole log.
     Replays overwrite what their own batch wrote. Changes before the last
     snapshot are no longer read; they are left for the owner to archive.
+
+    The aggregate's state is dealt to at most ``state_partitions`` partitions,
+    or to the session's number of shuffle partitions if that is smaller. State
+    has one row per key, however many records land, while every batch visits
+    all partitions and each of them reports on all others to Spark's driver.
+    Give more for many millions of keys; a checkpoint keeps its first number.
     """
     spark, values = updates.sparkSession, [c for c in updates.columns if c not in keys]
     # An empty snapshot before the first batch, so that the log can be read before it has any.
@@ -153,7 +165,8 @@ def write_changelog(
             snapshot.write.mode("overwrite").parquet(f"{path}/kind=snapshot/batch_id={batch_id}")
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
-    return _run(writer, checkpoint, wait)
+    partitions = min(state_partitions, default_partitions(updates))
+    return _run(writer, checkpoint, wait, **{"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def current_view(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:

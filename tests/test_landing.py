@@ -177,3 +177,21 @@ def test_a_cached_view_is_kept_and_released(spark):
     assert view.count() == 5 and spark.catalog.isCached("cached_records")
     spark.catalog.uncacheTable("cached_records")
     assert not spark.catalog.isCached("cached_records") and spark.table("cached_records").count() == 5
+
+
+STATEFUL = [
+    (jobs.live_latest_speed, jobs.LATEST_KEYS),
+]
+
+
+@pytest.mark.parametrize("live,keys", STATEFUL, ids=[c[0].__name__ for c in STATEFUL])
+def test_state_is_kept_in_few_partitions(spark, scratch_dir, live, keys):
+    land(scratch_dir, "x.csv", LINES[1] + "\n")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = jobs.write_changelog(live(stream_records(spark, scratch_dir)), fresh_path(spark, "few"), fresh_path(spark, "few-checkpoint"), keys)
+        assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == jobs.STATE_PARTITIONS
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
