@@ -182,6 +182,7 @@ def test_a_cached_view_is_kept_and_released(spark):
 STATEFUL = [
     (jobs.live_latest_speed, jobs.LATEST_KEYS),
     (jobs.live_driver_summary, jobs.SUMMARY_KEYS),
+    (jobs.live_daily_avg_speed, jobs.DAILY_KEYS),
 ]
 
 
