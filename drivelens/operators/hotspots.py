@@ -15,13 +15,28 @@ _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Decimals beyond the twentieth only matter by not being zero, so a single 1 can stand for them.
 _LONG_TAIL = r"^([^.]*\.[0-9]{20})0*[1-9][0-9]*$"
+_LONG_TAIL_FROM = 22  # characters: the point, twenty decimals and one more
 
 
 def coordinate(column: str, limit: int) -> Column:
-    """A coordinate as an exact decimal; NULL if it is zero, beyond ``limit``, or no plain number."""
-    plain = F.when(F.col(column).rlike(_PLAIN_NUMBER), F.regexp_replace(column, _LONG_TAIL, "$11"))
-    value = plain.try_cast("decimal(30,24)")
-    return F.when((value != 0) & value.between(-limit, limit), value)
+    """A coordinate as an exact decimal; NULL if it is zero, beyond ``limit``, or no plain number.
+
+    The number is checked inside a one-element array, so that its text is parsed only once.
+    """
+    text = F.col(column)
+    text = F.when(F.length(text) < _LONG_TAIL_FROM, text).otherwise(F.regexp_replace(text, _LONG_TAIL, "$11"))
+    value = F.when(F.col(column).rlike(_PLAIN_NUMBER), text).try_cast("decimal(30,24)")
+    return F.get(F.filter(F.array(value), lambda v: (v != 0) & v.between(-limit, limit)), 0)
+
+
+def coordinates(kind: str = "decimal(30,24)") -> Column:
+    """Both coordinates of a record, to be selected as the columns ``lat`` and ``lon``.
+
+    They come out of a generator (one row per record), so the optimizer cannot copy the parsing into every
+    filter and expression that uses them.
+    """
+    lat, lon = coordinate("latitude", 90), coordinate("longitude", 180)
+    return F.inline(F.array(F.struct(lat.cast(kind).alias("lat"), lon.cast(kind).alias("lon"))))
 
 
 def _tally() -> list[Column]:
@@ -31,9 +46,8 @@ def _tally() -> list[Column]:
 def placed_records(df: DataFrame) -> DataFrame:
     """The records with a GPS fix: driver_id, the map cell, and whether any behaviour flag is set."""
     danger = reduce(Column.__or__, [F.coalesce(F.col(c) == "1", F.lit(False)) for c in BEHAVIOR_FLAGS]).alias("danger")
-    lat, lon = coordinate("latitude", 90), coordinate("longitude", 180)
-    cells = [F.floor(value * 100).cast("int").alias(name) for value, name in ((lat, "cell_lat"), (lon, "cell_lon"))]
-    return df.where(lat.isNotNull() & lon.isNotNull()).select("driver_id", *cells, danger)
+    cells = [F.floor(F.col(name) * 100).cast("int").alias(f"cell_{name}") for name in ("lat", "lon")]
+    return df.select("driver_id", danger, coordinates()).where("lat IS NOT NULL AND lon IS NOT NULL").select("driver_id", *cells, "danger")
 
 
 def place_adjusted_risk(df: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 import pytest
 
 from drivelens.operators.cleaning import clean_records
-from drivelens.operators.hotspots import danger_hotspots
+from drivelens.operators.hotspots import danger_hotspots, placed_records
 from drivelens.plans import audit, behavior
 from drivelens.schema import BEHAVIOR_FLAGS
+from drivelens.sources.tables import read_records
 from tests.compare import assert_same, rows_of_spark
 
 CASES = [(audit.clean_records, audit.CLEAN_RECORDS_SQL), (behavior.danger_hotspots, behavior.DANGER_HOTSPOTS_SQL)]
@@ -27,3 +28,8 @@ def test_cells_round_down_exactly(spark):
     rows = [("d", lat, lon, *[flag] * len(BEHAVIOR_FLAGS)) for lat, lon, flag in places]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("driver_id", "latitude", "longitude", *BEHAVIOR_FLAGS)))
     assert sorted(rows_of_spark(danger_hotspots(df))) == [(-2, 500, 1, 1, 1, 1.25), (0, 500, 1, 1, 1, 1.25), (29, -2, 1, 1, 1, 1.25), (29, -1, 1, 1, 1, 1.25)]
+
+
+def test_each_coordinate_is_parsed_once(spark, small_dir):
+    plan = placed_records(read_records(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
