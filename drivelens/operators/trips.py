@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelens.functions.time import utc_hour
-from drivelens.operators.hotspots import coordinate
+from drivelens.operators.hotspots import coordinates
 from drivelens.schema import BEHAVIOR_FLAGS
 
 GAP_MINUTES = 30
@@ -37,22 +37,26 @@ def begins_anew(earlier: Column, later: Column) -> Column:
 
 def _stretches(df: DataFrame) -> DataFrame:
     """Reports joined inside each driver's hour: times, counts, behaviours, distance, first and last fix."""
-    lat, lon = coordinate("latitude", 90), coordinate("longitude", 180)
     flags = [F.coalesce(F.col(flag) == "1", F.lit(False)) for flag in BEHAVIOR_FLAGS]
     reports = df.where("driver_id IS NOT NULL AND event_time IS NOT NULL").select(
         "driver_id",
         F.col("event_time").alias("t"),
         utc_hour("event_time").alias("hour"),
-        F.when(lat.isNotNull() & lon.isNotNull(), F.struct(F.col("event_time").alias("t"), lat.alias("lat"), lon.alias("lon"))).alias("fix"),
         reduce(Column.__add__, [flag.cast("int") for flag in flags]).alias("behaviors"),
         reduce(Column.__add__, [flag.cast("int") * (1 << i) for i, flag in enumerate(flags)]).alias("shown"),
+        coordinates("double"),
     )
-    in_order = Window.partitionBy("driver_id", "hour").orderBy("t", "fix")
+    in_order = Window.partitionBy("driver_id", "hour").orderBy("t", "lat", "lon")
     begins = F.lag("t").over(in_order).isNotNull() & begins_anew(F.lag("t").over(in_order), F.col("t"))
-    marked = reports.withColumn("begins", F.when(begins, F.col("t")))
-    marked = marked.withColumn("stretch", F.max("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    in_stretch = Window.partitionBy("driver_id", "hour", "stretch").orderBy("t", "fix").rowsBetween(Window.unboundedPreceding, -1)
-    driven = marked.withColumn("km", distance_km(F.last("fix", ignorenulls=True).over(in_stretch), F.col("fix")))
+    placed = reports.withColumn("fix", F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("t", "lat", "lon")))
+    marked = placed.withColumn("begins", F.when(begins, F.col("t"))).select(
+        "*",
+        F.max("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("stretch"),
+        F.last("fix", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+    )
+    # The fix before may belong to the stretch before.
+    same = F.col("stretch").isNull() | (F.col("before.t") >= F.col("stretch"))
+    driven = marked.withColumn("km", F.when(same, distance_km(F.col("before"), F.col("fix"))))
     return driven.groupBy("driver_id", "hour", "stretch").agg(
         F.min("t").alias("first_time"), F.max("t").alias("last_time"), F.count(F.lit(1)).alias("records"),
         F.sum("behaviors").alias("behavior_count"), F.bit_or("shown").alias("shown"),

@@ -35,6 +35,11 @@ def test_trips_match_reference_sql(spark, medium_dir, odd_dir):
         assert_same(behavior.driver_trips(spark, folder).withColumn("distance_km", F.round("distance_km", 6)), folder, sql)
 
 
+def test_trips_parse_each_coordinate_once(spark, small_dir):
+    plan = behavior.driver_trips(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
+
+
 def records(spark, rows: list[dict]):
     return spark.createDataFrame([tuple(row.get(name) for name in TABLE_FIELDS) for row in rows], TABLE_SCHEMA)
 
