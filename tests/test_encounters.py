@@ -6,6 +6,8 @@ from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from drivelens.functions.search import search_predicate
 from drivelens.operators import search_index
-from drivelens.operators.encounters import double_use, vehicles_together
+from drivelens.operators.encounters import _near_positions, double_use, in_blocks, vehicles_together
 from drivelens.operators.hotspots import danger_zones
 from drivelens.operators.search_index import indexed_search, write_search_index
 from drivelens.operators.speed_levels import cheapest_stretches, speed_level_changes
@@ -75,6 +77,31 @@ def test_vehicles_meet_across_the_date_line_and_near_a_pole(spark):
     assert found == [("a", "b", 2, START, START + timedelta(seconds=119)), ("p", "q", 1, START, START)]
 
 
+def test_positions_are_compared_in_few_blocks(spark):
+    # Made-up positions on a line that crosses blocks of space and time.
+    line = spark.range(20_000).selectExpr("CAST(id AS STRING) AS plate", "id * 1000000 AS t", "30 + id / 50000D AS lat", "104 + id / 50000D AS lon")
+    blocks = in_blocks(line).groupBy("plate").agg(F.collect_set("block").alias("blocks"), F.count(F.lit(1)).alias("n")).collect()
+    assert sum(row.n for row in blocks) < 1.3 * len(blocks)
+    of = {int(row.plate): set(row.blocks) for row in blocks}
+    assert all(of[i] & of[i + 60] for i in range(len(of) - 60))
+
+
+def test_near_positions_do_not_depend_on_batches():
+    rng = np.random.default_rng(1)
+    t = np.sort(rng.integers(0, 400, 500)) * 1_000_000
+    lat, lon = 0.05 * rng.random((2, 500)) - 0.025
+    positions = pa.RecordBatch.from_pydict({
+        "block": (t >= 300_000_000).astype(np.int64), "plate": [f"p{i % 50}" for i in range(500)], "t": t, "lat": lat, "lon": lon,
+    })
+
+    def found(rows: int) -> set:
+        near = _near_positions(positions.slice(i, rows) for i in range(0, 500, rows))
+        return {tuple(row.values()) for batch in near for row in batch.to_pylist()}
+
+    assert len(found(500)) > 100
+    assert found(7) == found(500)
+
+
 def all_divisions(n: int):
     for cuts in range(n):
         for inner in combinations(range(1, n), cuts):
