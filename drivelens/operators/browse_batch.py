@@ -34,6 +34,7 @@ from drivelens.operators.browse import check_requests, project_shown, sort_order
 from drivelens.operators.numbering import default_partitions, with_global_row_number
 from drivelens.schema import RECORD_SCHEMA, SEARCH_FIELDS, SHOWN_FIELDS
 from drivelens.session import fresh_path
+from drivelens.sources.tables import saved
 
 REQUESTS_PER_BLOCK = 32_768
 _TERMS_PER_BLOCK = 512
@@ -65,16 +66,23 @@ def _encoded(table: pa.Table, column: str) -> tuple[pa.Array, np.ndarray]:
     return array.dictionary, array.indices.fill_null(-1).to_numpy()
 
 
+def _bytes_used(texts: pa.Array) -> set[int]:
+    """The different bytes in an array of texts; a term with any other byte is in none of them."""
+    data = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), "")
+    return set(np.flatnonzero(np.bincount(np.frombuffer(data[0].as_buffer(), np.uint8), minlength=256)).tolist())
+
+
 def _matches(table: pa.Table, terms: list[str]) -> Iterator[tuple[int, np.ndarray]]:
     """For each lower-cased term that occurs in any searched field: its number, and the rows that have it."""
     fields = []
     for name in _TEXTS:
         values, places = _encoded(table, name)
-        fields.append((values, places, set("".join(values.to_pylist()))))
+        fields.append((values, places, _bytes_used(values)))
     for i, term in enumerate(terms):
+        letters = set(term.encode())
         found = np.full(table.num_rows, term == "")
-        for values, places, letters in fields if term else []:
-            if letters.issuperset(term):
+        for values, places, used in fields if term else []:
+            if used.issuperset(letters):
                 hits = pc.match_substring(values, term).to_numpy(zero_copy_only=False)
                 if hits.any():
                     found |= np.append(hits, False)[places]
@@ -259,7 +267,8 @@ def _answer_block(searched: DataFrame, total: int, block: list[Row], partitions:
         places.setdefault(place.range, []).append(place)
 
     records = searched.select("rank", *SHOWN_FIELDS)
-    picked = _pick_ranks(ordered, places, len(terms)).join(F.broadcast(requests), "request").join(records, "rank")
+    # Written first, so that Spark knows their size: a few pages are taken to the records, which then stay in place.
+    picked = saved(_pick_ranks(ordered, places, len(terms)).join(F.broadcast(requests), "request"), "picked-records").join(records, "rank")
     from_end = F.when(F.col("at_end"), F.col("kept") - F.col("position") + 1).otherwise(F.col("position"))
     row_num = F.when(F.col("backwards"), F.col("matches") - from_end + 1).otherwise(from_end)
     head = ["request_id", "draw", F.lit(total).cast("bigint").alias("records_total"), F.col("matches").alias("records_filtered")]

@@ -35,7 +35,8 @@ def with_global_row_number(
     materialised copy. This also cuts the lineage, so losing an executor
     later does not re-run the range shuffle. The explicit partition count
     is kept by adaptive execution, and the offsets table it bounds (one
-    row per range) is what gets broadcast.
+    row per range) is what gets broadcast. The offsets are kept too, so
+    that a result which is read again does not count its rows again.
     """
     n = partitions or default_partitions(df)
     cols = df.columns
@@ -47,7 +48,7 @@ def with_global_row_number(
     ).checkpoint(eager=True)
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")).checkpoint()
     local = F.col("_pos") - F.shiftleft(F.col("_range").cast("bigint"), _POSITION_BITS)
     return tagged.join(F.broadcast(offsets), "_range").select(
         *cols, (F.col("_before") + local + 1).cast("bigint").alias(name)
