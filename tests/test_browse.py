@@ -118,13 +118,13 @@ def test_batch_sorts_only_records_near_a_page(spark, medium_dir, monkeypatch):
     assert kept[0].count() * 10 < df.count()
 
 
-def test_batch_takes_few_pages_to_the_records(spark, small_dir, monkeypatch):
+def test_batch_takes_few_pages_to_the_records(spark, medium_dir, monkeypatch):
     answered, answer = [], batch._answer_block
     monkeypatch.setattr(batch, "_answer_block", lambda *args: answered.append(answer(*args)) or answered[-1])
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")  # less than the records, more than the pages
     try:
-        browse_batch(read_records(spark, small_dir), spark.read.parquet(f"{small_dir}/browse_requests.parquet"))
+        browse_batch(read_records(spark, medium_dir), spark.read.parquet(f"{medium_dir}/browse_requests.parquet"))
         plan = answered[0]._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
